@@ -36,28 +36,36 @@ def differs(left: dict, right: dict, compare, null_safe: bool = False) -> Column
     return out
 
 
-def apply_versions(target: DataFrame, versions: DataFrame, keys, compare, written, seq_col: str, ts_col: str,
-                   null_safe: bool = False):
+def apply_versions(target: DataFrame, versions: DataFrame, keys, compare, written, seq_col: str | None,
+                   ts_col: str, null_safe: bool = False):
     """Apply ordered source versions to target.
 
     versions holds at most one row per (keys, seq_col) with the `written`
     columns and `ts_col`, the run time stamped on inserts and updates.
-    Returns (new_table, labels): the new table in target's column order, and
-    one row per source key with `change` (insert, update or unchanged) and
-    `touched` (the key's rows changed).
+    With seq_col None the source already holds one version per key (a single
+    refresh) and no ordering step is needed.
+    Returns (new_table, labels): the new table in target's column order, with
+    the flags _insert, _update and _src, and one row per source key with
+    `change` (insert, update or unchanged).
     """
     keys, written, compare = list(keys), list(written), list(compare)
     vcols = written + [ts_col]
-    w = Window.partitionBy(*keys).orderBy(seq_col)
-    v = versions.withColumn("_pos", F.row_number().over(w))
-    prev = {c: F.lag(F.col(c)).over(w) for c in compare}
-    cur = {c: F.col(c) for c in compare}
-    v = v.withColumn("_changed", (F.col("_pos") > 1) & differs(prev, cur, compare, null_safe))
-    payload = F.struct(F.col("_pos"), *[F.col(c) for c in vcols])
-    per_key = v.groupBy(*keys).agg(
-        F.min(payload).alias("_first"),
-        F.max(F.when(F.col("_changed"), payload)).alias("_last"),
-    ).withColumn("_src", F.lit(True))
+    if seq_col is None:
+        first = F.struct(F.lit(1).alias("_pos"), *[F.col(c) for c in vcols])
+        struct_type = versions.select(first.alias("s")).schema["s"].dataType
+        per_key = versions.select(*keys, first.alias("_first"), F.lit(None).cast(struct_type).alias("_last"),
+                                  F.lit(True).alias("_src"))
+    else:
+        w = Window.partitionBy(*keys).orderBy(seq_col)
+        v = versions.withColumn("_pos", F.row_number().over(w))
+        prev = {c: F.lag(F.col(c)).over(w) for c in compare}
+        cur = {c: F.col(c) for c in compare}
+        v = v.withColumn("_changed", (F.col("_pos") > 1) & differs(prev, cur, compare, null_safe))
+        payload = F.struct(F.col("_pos"), *[F.col(c) for c in vcols])
+        per_key = v.groupBy(*keys).agg(
+            F.min(payload).alias("_first"),
+            F.max(F.when(F.col("_changed"), payload)).alias("_last"),
+        ).withColumn("_src", F.lit(True))
 
     t = target.withColumn("_tgt", F.lit(True))
     j = t.join(per_key, keys, "full_outer")

@@ -69,69 +69,93 @@ def status_frame(spark: SparkSession, statuses) -> DataFrame:
     return spark.createDataFrame([s.row() for s in statuses], STATUS_SCHEMA)
 
 
-def _label_counts(labels: DataFrame) -> dict:
-    rows = labels.groupBy("change").count().collect()
-    got = {r["change"]: r["count"] for r in rows}
-    return {k: int(got.get(k, 0)) for k in (INSERT, UPDATE, UNCHANGED)}
+def _change_counts(new_table: DataFrame, keys) -> dict:
+    """Source keys inserted, updated and unchanged, from apply_versions'
+    flagged output, in one aggregate."""
+    per_key = new_table.where(F.col("_src").isNotNull()).groupBy(*keys).agg(
+        F.max(F.col("_insert").cast("int")).alias("_i"), F.max(F.col("_update").cast("int")).alias("_u"))
+    row = per_key.agg(F.count(F.lit(1)).alias("s"), F.coalesce(F.sum("_i"), F.lit(0)).alias("i"),
+                      F.coalesce(F.sum(F.when(F.col("_i") == 0, F.col("_u"))), F.lit(0)).alias("u")).collect()[0]
+    return {INSERT: int(row["i"]), UPDATE: int(row["u"]), UNCHANGED: int(row["s"]) - int(row["i"]) - int(row["u"])}
 
 
 def commit_table(spark: SparkSession, rows: DataFrame, changed: DataFrame, path: str,
                  partition_by=("month",)) -> None:
     """Write a refreshed table.  A new path gets every row; an existing one is
-    rewritten only in the partitions holding changed rows."""
+    rewritten only in the partitions holding changed rows.  Rows are
+    rebalanced on the partition columns first: adaptive execution then packs
+    small partitions into few files and splits large ones across tasks."""
+    keys = list(partition_by)
     if not table_exists(spark, path):
-        write_table(rows, path, partition_by=list(partition_by))
+        write_table(rows.hint("rebalance", *keys), path, partition_by=keys)
         return
-    touched = changed.select(*partition_by).distinct()
-    todo = rows.join(F.broadcast(touched), list(partition_by), "left_semi").select(*rows.columns)
+    touched = changed.select(*keys).distinct()
+    todo = rows.join(F.broadcast(touched), keys, "left_semi").select(*rows.columns)
     # The plan reads `path`; cut its lineage before replacing partitions of it.
     todo = todo.checkpoint(eager=True)
-    write_table(todo, path, partition_by=list(partition_by), dynamic=True)
+    write_table(todo.hint("rebalance", *keys), path, partition_by=keys, dynamic=True)
 
 
 def silver_upsert_plan(bronze: DataFrame, target: DataFrame, run_ts: datetime, null_safe: bool = False):
-    """(new Silver rows, changed rows, per-key labels, staged keys, rejects) for
-    one refresh of `target` with the whole of `bronze` as one delivery."""
+    """(flagged new Silver, per-key labels, deduplicated source) for one
+    refresh of `target` with the whole of `bronze` as one delivery."""
     staged = stage_silver(bronze)
     source = dedupe_staged_keys(staged)
-    versions = source.withColumn("_seq", F.lit(0)).withColumn("_run_ts", F.lit(run_ts).cast("timestamp_ntz"))
+    versions = source.withColumn("_run_ts", F.lit(run_ts).cast("timestamp_ntz"))
     new_table, labels = apply_versions(conform(target, SILVER), versions, SILVER_KEY, SILVER_AMOUNTS,
-                                       SILVER_WRITTEN, "_seq", "_run_ts", null_safe=null_safe)
-    rows, changed = split_result(new_table)
-    return rows, changed, labels, source, key_rejects(bronze)
+                                       SILVER_WRITTEN, None, "_run_ts", null_safe=null_safe)
+    return new_table, labels, source
 
 
 def refresh_silver(spark: SparkSession, bronze: DataFrame, target: DataFrame, run_ts: datetime,
                    silver_path: str, quarantine_path: str | None = None, null_safe: bool = False):
     """Stage, deduplicate and upsert Bronze into Silver; write it; return
-    (new Silver as read back, StepStatus)."""
+    (new Silver as read back, StepStatus).
+
+    The flagged change set is cached: the counts are taken from it before
+    anything is written, and the write reuses it.
+    """
     status = StepStatus("silver", run_ts)
-    rows, changed, labels, source, rejects = silver_upsert_plan(bronze, target, run_ts, null_safe)
-    read = bronze.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
-    staged_n = source.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("s"),
-                          F.count(F.lit(1)).alias("k")).collect()[0]
-    counts = _label_counts(labels)
-    n_rejects = rejects.count()
-    status.rows_read, status.rejected = int(read), int(n_rejects)
-    status.duplicates = int(staged_n["s"]) - int(staged_n["k"])
-    status.inserted, status.updated, status.unchanged = counts[INSERT], counts[UPDATE], counts[UNCHANGED]
-    if quarantine_path:
-        rejects.withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz")).write.mode("append").parquet(
-            quarantine_path)
-    commit_table(spark, rows, changed, silver_path)
+    new_table, _, _ = silver_upsert_plan(bronze, target, run_ts, null_safe)
+    new_table = new_table.persist()
+    try:
+        counts = _change_counts(new_table, SILVER_KEY)
+        month = F.col("period")
+        from fiscalspark.functions import is_missing, parse_period
+
+        read = bronze.agg(F.count(F.lit(1)).alias("n"),
+                          F.count_if(is_missing(F.col("agency_code")) | parse_period(month).isNull()).alias("r"),
+                          ).collect()[0]
+        status.rows_read, status.rejected = int(read["n"]), int(read["r"])
+        staged_keys = counts[INSERT] + counts[UPDATE] + counts[UNCHANGED]
+        status.duplicates = status.rows_read - status.rejected - staged_keys
+        status.inserted, status.updated, status.unchanged = counts[INSERT], counts[UPDATE], counts[UNCHANGED]
+        if quarantine_path and status.rejected:
+            (key_rejects(bronze).withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz"))
+             .write.mode("append").parquet(quarantine_path))
+        rows, changed = split_result(new_table)
+        commit_table(spark, rows, changed, silver_path)
+    finally:
+        new_table.unpersist()
     status.finished_at = datetime.now()
     return read_table(spark, silver_path, SILVER), status
 
 
-def gold_upsert_plan(silver: DataFrame, target: DataFrame, run_ts: datetime, compare=GOLD_DEFAULT_COMPARE,
-                     null_safe: bool = False):
+def gold_flagged_plan(silver: DataFrame, target: DataFrame, run_ts: datetime, compare=GOLD_DEFAULT_COMPARE,
+                      null_safe: bool = False) -> DataFrame:
+    """The flagged new Gold: Silver's monthly rollup upserted into target."""
     rollup = monthly_rollup(silver)
     source = rollup.select("month", "ministry", *[F.col(c).cast(GOLD[c].dataType).alias(c) for c in GOLD_WRITTEN])
-    versions = source.withColumn("_seq", F.lit(0)).withColumn("_run_ts", F.lit(run_ts).cast("timestamp_ntz"))
-    new_table, labels = apply_versions(conform(target, GOLD), versions, GOLD_KEY, compare, GOLD_WRITTEN,
-                                       "_seq", "_run_ts", null_safe=null_safe)
-    rows, changed = split_result(new_table)
-    return rows, changed, labels
+    versions = source.withColumn("_run_ts", F.lit(run_ts).cast("timestamp_ntz"))
+    new_table, _ = apply_versions(conform(target, GOLD), versions, GOLD_KEY, compare, GOLD_WRITTEN,
+                                  None, "_run_ts", null_safe=null_safe)
+    return new_table
+
+
+def gold_upsert_plan(silver: DataFrame, target: DataFrame, run_ts: datetime, compare=GOLD_DEFAULT_COMPARE,
+                     null_safe: bool = False):
+    """(new Gold rows, changed rows) for one Gold refresh."""
+    return split_result(gold_flagged_plan(silver, target, run_ts, compare, null_safe))
 
 
 def refresh_gold(spark: SparkSession, silver: DataFrame, target: DataFrame, run_ts: datetime, gold_path: str,
@@ -139,13 +163,17 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, target: DataFrame, run_
     """Roll Silver up per month and ministry and upsert it into Gold; write
     it; return (new Gold as read back, StepStatus)."""
     status = StepStatus("gold", run_ts)
-    rows, changed, labels = gold_upsert_plan(silver, target, run_ts, compare, null_safe)
-    stats = silver.agg(F.count(F.lit(1)).alias("n"),
-                       F.count_if(F.col("month").isNull() | F.col("ministry").isNull()).alias("r")).collect()[0]
-    counts = _label_counts(labels)
-    status.rows_read, status.rejected, status.duplicates = int(stats["n"]), int(stats["r"]), 0
-    status.inserted, status.updated, status.unchanged = counts[INSERT], counts[UPDATE], counts[UNCHANGED]
-    commit_table(spark, rows, changed, gold_path)
+    new_table = gold_flagged_plan(silver, target, run_ts, compare, null_safe).persist()
+    try:
+        counts = _change_counts(new_table, GOLD_KEY)
+        stats = silver.agg(F.count(F.lit(1)).alias("n"),
+                           F.count_if(F.col("month").isNull() | F.col("ministry").isNull()).alias("r")).collect()[0]
+        status.rows_read, status.rejected, status.duplicates = int(stats["n"]), int(stats["r"]), 0
+        status.inserted, status.updated, status.unchanged = counts[INSERT], counts[UPDATE], counts[UNCHANGED]
+        rows, changed = split_result(new_table)
+        commit_table(spark, rows, changed, gold_path)
+    finally:
+        new_table.unpersist()
     status.finished_at = datetime.now()
     return read_table(spark, gold_path, GOLD), status
 
