@@ -22,7 +22,7 @@ from fiscalspark.schemas import GOLD, GOLD_MEASURES, SILVER, SILVER_AMOUNTS, SIL
 from fiscalspark.session import new_work_dir
 from fiscalspark.sources import bronze as bronze_source
 from fiscalspark.sources import delimited, landing
-from fiscalspark.sources.tables import publish
+from fiscalspark.sources.tables import publish, spread
 
 SCHEDULE_HOUR = 2
 
@@ -32,7 +32,16 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def bronze(spark, data_dir):
-    return table(spark, data_dir, "landing_b")
+    """Current-layout Bronze; its text parsing is the heavy per-row work."""
+    return spread(table(spark, data_dir, "landing_b"))
+
+
+def bronze_a(spark, data_dir):
+    return spread(table(spark, data_dir, "landing_a"))
+
+
+def landing_lines(spark, data_dir):
+    return spread(table(spark, data_dir, "landing_text")).select("file_path", "line_no", "line")
 
 
 def silver(spark, data_dir):
@@ -91,12 +100,12 @@ def bronze_parse_profile(spark, data_dir):
 
 def bronze_superset(spark, data_dir):
     """Both Bronze layouts as one text table."""
-    return staging.bronze_superset(bronze(spark, data_dir), table(spark, data_dir, "landing_a"))
+    return staging.bronze_superset(bronze(spark, data_dir), bronze_a(spark, data_dir))
 
 
 def stage_layout_a(spark, data_dir):
     """Older-layout Bronze rows typed: month, names and four amounts."""
-    return staging.stage_layout_a(table(spark, data_dir, "landing_a"))
+    return staging.stage_layout_a(bronze_a(spark, data_dir))
 
 
 def conform_bronze(spark, data_dir):
@@ -116,13 +125,13 @@ def to_variant_bronze(spark, data_dir):
 
 def read_delimited(spark, data_dir):
     """Records with exactly nine fields, parsed from the landed lines."""
-    good, _ = delimited.parse_records(table(spark, data_dir, "landing_text").select("file_path", "line_no", "line"))
+    good, _ = delimited.parse_records(landing_lines(spark, data_dir))
     return good
 
 
 def split_malformed(spark, data_dir):
     """Landed records with other than nine fields, with their raw text."""
-    _, bad = delimited.parse_records(table(spark, data_dir, "landing_text").select("file_path", "line_no", "line"))
+    _, bad = delimited.parse_records(landing_lines(spark, data_dir))
     return bad
 
 
@@ -398,7 +407,7 @@ def layout_a_refresh(spark, data_dir, run_ts: datetime | None = None):
     run_ts = run_ts or scheduled_run(spark, data_dir)
     root = new_work_dir(spark, "layout-a")
     target = silver(spark, data_dir)
-    coded, uncoded = refresh.stage_layout_a_for_silver(table(spark, data_dir, "landing_a"), target)
+    coded, uncoded = refresh.stage_layout_a_for_silver(bronze_a(spark, data_dir), target)
     uncoded.write.mode("overwrite").parquet(f"{root}/quarantine/no_code")
     out, _ = refresh.refresh_silver(spark, coded, target, run_ts, f"{root}/silver",
                                     quarantine_path=f"{root}/quarantine/keys")
