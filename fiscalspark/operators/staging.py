@@ -65,9 +65,23 @@ def key_rejects(bronze: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def split_staged(bronze: DataFrame):
-    """(staged rows, rejected rows) of one Bronze scan."""
-    return stage_silver(bronze), key_rejects(bronze)
+def classify_bronze(bronze: DataFrame) -> DataFrame:
+    """Every Bronze row typed as stage_silver types it, with the raw key texts
+    and `_reject`, the key_rejects reason or NULL for rows that stage."""
+    month = parse_period(F.col("period"))
+    reason = (F.when(is_missing(F.col("agency_code")), F.lit("missing_code"))
+              .when(month.isNull(), F.lit("bad_period")))
+    return bronze.select(*_staged_projection(month), F.col("file_path"), F.col("period").alias("_raw_period"),
+                         F.col("agency_code").alias("_raw_code"), reason.alias("_reject"))
+
+
+def split_staged(classified: DataFrame):
+    """(staged rows, rejected rows) of classify_bronze's output."""
+    staged = classified.where(F.col("_reject").isNull()).select(*STAGED_COLUMNS)
+    rejects = classified.where(F.col("_reject").isNotNull()).select(
+        "file_path", "loaded_at", F.col("_raw_period").alias("period"), F.col("_raw_code").alias("agency_code"),
+        F.col("_reject").alias("reason"))
+    return staged, rejects
 
 
 def dedupe_staged_keys(staged: DataFrame, keys=("agency_code", "month"), order=DEDUPE_ORDER) -> DataFrame:

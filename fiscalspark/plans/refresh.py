@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fiscalspark.operators.reports import monthly_rollup
-from fiscalspark.operators.staging import dedupe_staged_keys, key_rejects, stage_silver
+from fiscalspark.operators.staging import classify_bronze, dedupe_staged_keys, split_staged, stage_silver
 from fiscalspark.operators.upsert import INSERT, UNCHANGED, UPDATE, apply_versions, split_result
 from fiscalspark.schemas import GOLD, GOLD_KEY, GOLD_MEASURES, SILVER, SILVER_AMOUNTS, SILVER_KEY, conform
 from fiscalspark.sources.tables import read_table, table_exists, write_table
@@ -96,10 +96,9 @@ def commit_table(spark: SparkSession, rows: DataFrame, changed: DataFrame, path:
     write_table(todo.hint("rebalance", *keys), path, partition_by=keys, dynamic=True)
 
 
-def silver_upsert_plan(bronze: DataFrame, target: DataFrame, run_ts: datetime, null_safe: bool = False):
+def silver_upsert_plan(staged: DataFrame, target: DataFrame, run_ts: datetime, null_safe: bool = False):
     """(flagged new Silver, per-key labels, deduplicated source) for one
-    refresh of `target` with the whole of `bronze` as one delivery."""
-    staged = stage_silver(bronze)
+    refresh of `target` with all staged rows as one delivery."""
     source = dedupe_staged_keys(staged)
     versions = source.withColumn("_run_ts", F.lit(run_ts).cast("timestamp_ntz"))
     new_table, labels = apply_versions(conform(target, SILVER), versions, SILVER_KEY, SILVER_AMOUNTS,
@@ -116,27 +115,29 @@ def refresh_silver(spark: SparkSession, bronze: DataFrame, target: DataFrame, ru
     anything is written, and the write reuses it.
     """
     status = StepStatus("silver", run_ts)
-    new_table, _, _ = silver_upsert_plan(bronze, target, run_ts, null_safe)
-    new_table = new_table.persist()
+    # Bronze is parsed once; the change set, the counts and the quarantine reuse it.
+    classified = classify_bronze(bronze).persist()
+    new_table = None
     try:
+        staged, rejects = split_staged(classified)
+        new_table, _, _ = silver_upsert_plan(staged, target, run_ts, null_safe)
+        new_table = new_table.persist()
+        read = classified.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_reject").isNotNull()).alias("r")
+                              ).collect()[0]
         counts = _change_counts(new_table, SILVER_KEY)
-        month = F.col("period")
-        from fiscalspark.functions import is_missing, parse_period
-
-        read = bronze.agg(F.count(F.lit(1)).alias("n"),
-                          F.count_if(is_missing(F.col("agency_code")) | parse_period(month).isNull()).alias("r"),
-                          ).collect()[0]
         status.rows_read, status.rejected = int(read["n"]), int(read["r"])
         staged_keys = counts[INSERT] + counts[UPDATE] + counts[UNCHANGED]
         status.duplicates = status.rows_read - status.rejected - staged_keys
         status.inserted, status.updated, status.unchanged = counts[INSERT], counts[UPDATE], counts[UNCHANGED]
         if quarantine_path and status.rejected:
-            (key_rejects(bronze).withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz"))
+            (rejects.withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz"))
              .write.mode("append").parquet(quarantine_path))
         rows, changed = split_result(new_table)
         commit_table(spark, rows, changed, silver_path)
     finally:
-        new_table.unpersist()
+        if new_table is not None:
+            new_table.unpersist()
+        classified.unpersist()
     status.finished_at = datetime.now()
     return read_table(spark, silver_path, SILVER), status
 
