@@ -129,7 +129,7 @@ def hashed_words(texts: pa.Array, table: np.ndarray = WORDS) -> tuple[np.ndarray
     return span_hashes(data, starts, ends), at
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: int, size: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: int, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts in one hold about size bytes, or are a single text."""
     for batch in batches:
         _, limits = utf8(batch.column(text))

@@ -86,7 +86,8 @@ def _dropped(batches: Iterator[pa.RecordBatch], min_docs: int,
         if (int(line[-1]), int(size[-1])) not in edges:  # the next batch may bring more of this line
             before = np.flatnonzero((line != line[-1]) | (size != size[-1]))
             cut = int(before[-1]) + 1 if len(before) else 0
-        yield from _judged(rows.slice(0, cut), min_docs, edges).to_batches()
+        if cut:
+            yield from _judged(rows.slice(0, cut), min_docs, edges).to_batches()
         rest = rows.slice(cut)
     if rest:
         yield from _judged(rest, min_docs, edges).to_batches()

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalspark.llm import line_dedup, packing, secrets, toxicity
+from fiscalspark.llm import line_dedup, near_duplicates, packing, secrets, toxicity
 from fiscalspark.llm.common import held_out
 
 
@@ -46,3 +46,8 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
                         F.sha2(secrets.span_list(base).cast("binary"), 256).alias("base_sha256"), secrets.span_list(kept).alias("spans"),
                         F.size(F.filter("secrets", lambda s: s["live"])).alias("n_live"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
