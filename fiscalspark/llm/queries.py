@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalspark.llm import line_dedup, near_duplicates, packing, secrets, toxicity
+from fiscalspark.llm import hidden_markov, line_dedup, near_duplicates, packing, secrets, toxicity
 from fiscalspark.llm.common import held_out
 
 
@@ -51,3 +51,8 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a hidden Markov model of four fifths of them."""
+    return hidden_markov.scored(_table(spark, folder, "documents"), held_out("doc_id", 1))
