@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalspark.llm import hidden_markov, line_dedup, near_duplicates, packing, secrets, toxicity
+from fiscalspark.llm import decontamination, hidden_markov, line_dedup, near_duplicates, packing, secrets, toxicity
 from fiscalspark.llm.common import held_out
 
 
@@ -56,3 +56,12 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a hidden Markov model of four fifths of them."""
     return hidden_markov.scored(_table(spark, folder, "documents"), held_out("doc_id", 1))
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark passage, with the passage and how much of it they hold."""
+    docs = _table(spark, folder, "documents")
+    passages = decontamination.fit_passages(docs, _table(spark, folder, "benchmark"))
+    ids = F.array(*map(F.lit, passages.ids)) if passages.ids else F.array(F.lit(None).cast("long"))
+    found = docs.select("doc_id", F.explode(decontamination.leaks(passages)).alias("leak"))
+    return found.select("doc_id", F.get(ids, F.col("leak.item")).alias("item_id"), "leak.overlap")
