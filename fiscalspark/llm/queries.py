@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalspark.llm import decontamination, hidden_markov, line_dedup, near_duplicates, packing, secrets, toxicity
+from fiscalspark.llm import decontamination, hidden_markov, line_dedup, near_duplicates, packing, secrets, site_quality, toxicity, weak_rules
 from fiscalspark.llm.common import held_out
 
 
@@ -65,3 +65,16 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     ids = F.array(*map(F.lit, passages.ids)) if passages.ids else F.array(F.lit(None).cast("long"))
     found = docs.select("doc_id", F.explode(decontamination.leaks(passages)).alias("leak"))
     return found.select("doc_id", F.get(ids, F.col("leak.item")).alias("item_id"), "leak.overlap")
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document and whether rules that vote find it good."""
+    found = weak_rules.quality(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "good")
+
+
+def score_site_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document from its text, source and language; a fifth of the ids is held out."""
+    labels = _table(spark, folder, "labels").filter(~held_out("doc_id", 0))
+    found = site_quality.scored(_table(spark, folder, "documents"), labels)
+    return found.select("doc_id", held_out("doc_id", 0).alias("held_out"), "text_score", "path_score", "score", (F.col("score") >= 0.5).alias("kept"))
