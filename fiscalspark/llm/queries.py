@@ -8,8 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalspark.llm import decontamination, hidden_markov, line_dedup, near_duplicates, packing, secrets, site_quality, toxicity, weak_rules
+from fiscalspark.llm import decontamination, hidden_markov, line_dedup, near_duplicates, packing, secrets, site_quality, toxicity, warc, weak_rules
 from fiscalspark.llm.common import held_out
+from fiscalspark.session import new_work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +79,18 @@ def score_site_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").filter(~held_out("doc_id", 0))
     found = site_quality.scored(_table(spark, folder, "documents"), labels)
     return found.select("doc_id", held_out("doc_id", 0).alias("held_out"), "text_score", "path_score", "score", (F.col("score") >= 0.5).alias("kept"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, read these back and list their records.
+
+    The digest of a response is taken from the payload that was read; a revisit has that of its header.
+    """
+    pages = _table(spark, folder, "pages")
+    path = f"{new_work_dir(spark, 'archives')}/warc"
+    warc.write_warc(pages, path)
+    kind = pages.schema["page_id"].dataType
+    again = F.col("record_type") == "revisit"
+    return warc.read_warc(spark, path).select(
+        F.col("record_id").cast(kind).alias("page_id"), F.when(again, F.col("payload_bytes")).otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
+        F.when(again, F.col("payload_digest")).otherwise(F.sha2("payload", 256)).alias("payload_digest"), "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
