@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalspark.llm import line_dedup, packing, toxicity
-from fiscalspark.llm.common import held_out
+from fiscalspark.llm import decontamination, line_dedup, near_duplicates, packing, toxicity
+from fiscalspark.llm.common import held_out, stored
 from fiscalspark.session import new_work_dir
 
 
@@ -32,6 +32,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return found.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Of each group of near copies the document with the smallest id; documents without an id stay."""
+    groups = near_duplicates.near_duplicate_groups(docs)
+    return docs.join(stored(groups.filter("doc_id <> group_id").select("doc_id").distinct(), "copies"), "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without any passage of the benchmark."""
+    passages = decontamination.fit_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return docs.select(F.struct("*").alias("row"), decontamination.leaks(passages).alias("leaks")).filter(F.size("leaks") == 0).select("row.*")
+
+
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 1024."""
     pieces = packing.tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -41,6 +53,8 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 STAGES = [
     ("toxicity", drop_toxic),
     ("line dedup", drop_repeated_lines),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark leaks", drop_benchmark_leaks),
     ("packing", pack),
 ]
 
