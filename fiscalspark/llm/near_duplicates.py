@@ -26,7 +26,7 @@ BANDS, ROWS = 25, 5
 PLACES = BANDS * ROWS
 #: How far below the threshold an estimate may lie: over three standard deviations of PLACES places.
 MARGIN = 0.13
-BLOCK = 1000
+BLOCK = 500
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _ODD = mixed(np.arange(1, PLACES + 1, dtype=np.uint64)).reshape(BANDS, ROWS) | np.uint64(1)
 
@@ -101,38 +101,53 @@ def _signed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary())], names=["node", "bands", "signature"])
 
 
-def _verified(batches: Iterator[pa.RecordBatch], size: int, least: float) -> Iterator[pa.RecordBatch]:
-    def bag(words: np.ndarray) -> np.ndarray:
-        """The shingles with repeats told apart, so that bags compare as sets."""
-        runs = shingles(words, size)
-        heads = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
-        nth = np.arange(len(runs)) - np.repeat(heads, np.diff(np.append(heads, len(runs))))
-        return mixed(runs + nth.astype(np.uint64) * _STEP)
+def _bag(words: np.ndarray, size: int) -> np.ndarray:
+    """The shingles with repeats told apart, so that bags compare as sets."""
+    runs = shingles(words, size)
+    heads = np.flatnonzero(np.append(True, runs[1:] != runs[:-1])) if len(runs) else np.zeros(0, int)
+    nth = np.arange(len(runs)) - np.repeat(heads, np.diff(np.append(heads, len(runs))))
+    return mixed(runs + nth.astype(np.uint64) * _STEP)
+
+
+def _overlap(a: np.ndarray, b: np.ndarray, least: float) -> bool:
+    if min(len(a), len(b)) < least * max(len(a), len(b)) - 1e-9:
+        return False
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common >= least * (len(a) + len(b) - common) - 1e-9
+
 
+def _verified(batches: Iterator[pa.RecordBatch], size: int, least: float) -> Iterator[pa.RecordBatch]:
     for batch in slices(slices(batches, 2), 3):
         (left, at), (right, to) = hashed_words(batch.column(2)), hashed_words(batch.column(3))
         keep, known, last = np.zeros(batch.num_rows, bool), None, None
         node = batch.column(1).to_numpy()
         for i in range(batch.num_rows):
             if node[i] != last:  # rows of one node often follow each other
-                known, last = bag(right[to[i]: to[i + 1]]), node[i]
-            own = bag(left[at[i]: at[i + 1]])
-            common = len(np.intersect1d(own, known, assume_unique=True))
-            keep[i] = common >= least * (len(own) + len(known) - common) - 1e-9
+                known, last = _bag(right[to[i]: to[i + 1]], size), node[i]
+            keep[i] = _overlap(_bag(left[at[i]: at[i + 1]], size), known, least)
         yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep)) for c in batch.columns[:2]], names=["a", "b"])
 
 
-def _close_pairs(members: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Pairs of nodes from different groups in one or between two blocks whose signatures are close."""
+def _links_between(members: pd.DataFrame, size: int, least: float) -> pd.DataFrame:
+    """Links from the strays of one block to members of other groups, one for each two groups that touch."""
     marks = np.frombuffer(b"".join(members["signature"]), np.uint32).reshape(-1, PLACES)
-    node, root, side = (members[c].to_numpy() for c in ("node", "root", "side"))
-    one, two = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
-    found = [np.zeros((0, 2), np.int64)]
-    for i in one:
-        others = two[(root[two] != root[i]) & ((side[i] == 1) | (node[two] > node[i]))]
-        near = others[(marks[others] == marks[i]).mean(axis=1) >= least]
-        found.append(np.column_stack([np.full(len(near), node[i]), node[near]]))
-    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+    node, stray, text = members["node"].to_numpy(), members["stray"].to_numpy(), members["text"].to_numpy()
+    group, others, bags, found = members["root"].to_numpy().copy(), np.flatnonzero(~stray), {}, []
+
+    def bag(i: int) -> np.ndarray:
+        if node[i] not in bags:
+            bags[node[i]] = _bag(hashed_words(pa.array([text[i]], pa.large_string()))[0], size)
+        return bags[node[i]]
+
+    for i in np.flatnonzero(stray):
+        apart = others[group[others] != group[i]]
+        alike = (marks[apart] == marks[i]).mean(axis=1)
+        order = np.argsort(-alike, kind="stable")
+        for j in apart[order[: np.count_nonzero(alike >= least - MARGIN)]]:
+            if group[i] != group[j] and _overlap(bag(i), bag(j), least):
+                found.append((node[i], node[j]))
+                group[group == group[j]] = group[i]
+    return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, least: float = 0.8) -> DataFrame:
@@ -162,18 +177,22 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     links = stored(linked(members.filter("node <> low").select(F.col("node").alias("a"), F.col("low").alias("b")).distinct()), "links")
     roots = components(links)
 
-    # Bands that still hold several groups.
-    grouped = members.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-    open_bands = grouped.groupBy("band").agg(F.min("root").alias("r1"), F.max("root").alias("r2"), F.count("*").alias("n")).filter("r1 < r2 and n > 2")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    rest = grouped.join(open_bands.select("band", blocks.alias("blocks")), "band").join(nodes.select("node", "signature"), "node")
-    rest = rest.withColumn("own", F.pmod(F.xxhash64("node", F.lit(1)), "blocks").cast("int")).select(
-        "*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    rest = rest.select("band", "node", "root", "signature", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                       F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"))
-    more = rest.groupBy("band", "i", "j").applyInPandas(lambda m: _close_pairs(m, least - MARGIN), "a long, b long")
-    more = more.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    more = stored(linked(more.join(members.select(F.col("node").alias("a"), F.col("low").alias("b")).distinct(), ["a", "b"], "left_anti")), "links")
+    # Bands that still hold several groups: all members outside the largest one are compared with all
+    # others, block by block.  Of bands with the same members one is enough.
+    grouped = stored(members.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root")), "grouped")
+    mark = F.sum(F.xxhash64("node", F.lit(1)).cast("decimal(38,0)"))
+    bands = grouped.groupBy("band", "root").agg(F.count("*").alias("n"), mark.alias("mark")).groupBy("band").agg(
+        F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("mark").alias("mark"), F.count("*").alias("groups"))
+    bands = bands.filter("groups > 1 and n > 2").groupBy("n", "mark").agg(F.min_by(F.struct("band", "main", "most"), "band").alias("x")).select("n", "x.*")
+    count = lambda n: F.ceil(n / BLOCK).cast("int")
+    rest = grouped.join(bands.select("band", "main", count(F.col("n")).alias("blocks"), count(F.col("n") - F.col("most")).alias("sets")), "band")
+    own = lambda n: F.pmod(F.xxhash64("node", F.lit(2)), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    plain = rest.select("band", "node", "root", F.lit(False).alias("stray"), own("blocks").alias("i"), every("sets").alias("j"))
+    strays = rest.filter("root <> main").select("band", "node", "root", F.lit(True).alias("stray"), every("blocks").alias("i"), own("sets").alias("j"))
+    used = stored(texts.join(rest.select("node").distinct(), "node").groupBy("node").agg(F.first("text").alias("text")).join(nodes.select("node", "signature"), "node"), "texts")
+    more = plain.union(strays).join(used, "node").groupBy("band", "i", "j").applyInPandas(lambda m: _links_between(m, size, least), "a long, b long")
+    more = stored(more.distinct(), "links")
     if not more.isEmpty():
         roots = components(links.unionByName(more))
 
