@@ -9,7 +9,7 @@ AMOUNT_COLUMNS = ("committed", "settled", "paid", "carryover", "carryover_paid")
 
 # After quotes and thousands dots are removed and the decimal comma becomes a
 # period: an optional sign, ASCII digits, at most one period, one digit at least.
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def normalize_amount_text(c: Column) -> Column:

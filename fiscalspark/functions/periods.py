@@ -12,8 +12,8 @@ from fiscalspark.functions.text import null_marker, trim_spaces
 # Portuguese month abbreviations, January to December.
 MONTH_ABBREVIATIONS = ("jan", "fev", "mar", "abr", "mai", "jun", "jul", "ago", "set", "out", "nov", "dez")
 
-_NUMERIC = r"^([0-9]{1,2})/([0-9]{2})$"
-_NAMED = r"^(" + "|".join(MONTH_ABBREVIATIONS) + r")/([0-9]{2})$"
+_NUMERIC = r"^([0-9]{1,2})/([0-9]{2})\z"
+_NAMED = r"^(" + "|".join(MONTH_ABBREVIATIONS) + r")/([0-9]{2})\z"
 
 
 def _first_of_month(year_2d: Column, month: Column) -> Column:

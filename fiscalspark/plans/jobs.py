@@ -22,7 +22,7 @@ from fiscalspark.schemas import GOLD, GOLD_MEASURES, SILVER, SILVER_AMOUNTS, SIL
 from fiscalspark.session import new_work_dir
 from fiscalspark.sources import bronze as bronze_source
 from fiscalspark.sources import delimited, landing
-from fiscalspark.sources.tables import publish, spread
+from fiscalspark.sources.tables import publish
 
 SCHEDULE_HOUR = 2
 
@@ -33,15 +33,15 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def bronze(spark, data_dir):
     """Current-layout Bronze; its text parsing is the heavy per-row work."""
-    return spread(table(spark, data_dir, "landing_b"))
+    return table(spark, data_dir, "landing_b")
 
 
 def bronze_a(spark, data_dir):
-    return spread(table(spark, data_dir, "landing_a"))
+    return table(spark, data_dir, "landing_a")
 
 
 def landing_lines(spark, data_dir):
-    return spread(table(spark, data_dir, "landing_text")).select("file_path", "line_no", "line")
+    return table(spark, data_dir, "landing_text").select("file_path", "line_no", "line")
 
 
 def silver(spark, data_dir):
@@ -367,8 +367,11 @@ def daily_refresh(spark, data_dir, run_ts: datetime | None = None):
 
 
 def merge_summary(spark, data_dir, run_ts: datetime | None = None):
-    """The status rows of one daily refresh."""
-    _, statuses = _daily(spark, data_dir, run_ts)
+    """The status rows of one daily refresh; a step that fails has status ERROR and is the last."""
+    try:
+        _, statuses = _daily(spark, data_dir, run_ts)
+    except refresh.RefreshFailed as failed:
+        statuses = failed.statuses
     return refresh.status_frame(spark, statuses)
 
 
@@ -409,8 +412,9 @@ def layout_a_refresh(spark, data_dir, run_ts: datetime | None = None):
     target = silver(spark, data_dir)
     coded, uncoded = refresh.stage_layout_a_for_silver(bronze_a(spark, data_dir), target)
     uncoded.write.mode("overwrite").parquet(f"{root}/quarantine/no_code")
+    # This layout says nothing about carryover paid, so what Silver has stays.
     out, _ = refresh.refresh_silver(spark, coded, target, run_ts, f"{root}/silver",
-                                    quarantine_path=f"{root}/quarantine/keys")
+                                    quarantine_path=f"{root}/quarantine/keys", absent=("carryover_paid",))
     return out
 
 

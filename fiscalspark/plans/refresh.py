@@ -96,18 +96,20 @@ def commit_table(spark: SparkSession, rows: DataFrame, changed: DataFrame, path:
     write_table(todo.hint("rebalance", *keys), path, partition_by=keys, dynamic=True)
 
 
-def silver_upsert_plan(staged: DataFrame, target: DataFrame, run_ts: datetime, null_safe: bool = False):
+def silver_upsert_plan(staged: DataFrame, target: DataFrame, run_ts: datetime, null_safe: bool = False, absent=()):
     """(flagged new Silver, per-key labels, deduplicated source) for one
-    refresh of `target` with all staged rows as one delivery."""
+    refresh of `target` with all staged rows as one delivery.  Columns in
+    `absent`, which the delivery lacks, are neither compared nor written."""
     source = dedupe_staged_keys(staged)
     versions = source.withColumn("_run_ts", F.lit(run_ts).cast("timestamp_ntz"))
-    new_table, labels = apply_versions(conform(target, SILVER), versions, SILVER_KEY, SILVER_AMOUNTS,
-                                       SILVER_WRITTEN, None, "_run_ts", null_safe=null_safe)
+    compare, written = ([c for c in names if c not in absent] for names in (SILVER_AMOUNTS, SILVER_WRITTEN))
+    new_table, labels = apply_versions(conform(target, SILVER), versions, SILVER_KEY, compare, written,
+                                       None, "_run_ts", null_safe=null_safe)
     return new_table, labels, source
 
 
 def refresh_silver(spark: SparkSession, bronze: DataFrame, target: DataFrame, run_ts: datetime,
-                   silver_path: str, quarantine_path: str | None = None, null_safe: bool = False):
+                   silver_path: str, quarantine_path: str | None = None, null_safe: bool = False, absent=()):
     """Stage, deduplicate and upsert Bronze into Silver; write it; return
     (new Silver as read back, StepStatus).
 
@@ -120,7 +122,7 @@ def refresh_silver(spark: SparkSession, bronze: DataFrame, target: DataFrame, ru
     new_table = None
     try:
         staged, rejects = split_staged(classified)
-        new_table, _, _ = silver_upsert_plan(staged, target, run_ts, null_safe)
+        new_table, _, _ = silver_upsert_plan(staged, target, run_ts, null_safe, absent)
         new_table = new_table.persist()
         read = classified.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_reject").isNotNull()).alias("r")
                               ).collect()[0]
@@ -129,11 +131,12 @@ def refresh_silver(spark: SparkSession, bronze: DataFrame, target: DataFrame, ru
         staged_keys = counts[INSERT] + counts[UPDATE] + counts[UNCHANGED]
         status.duplicates = status.rows_read - status.rejected - staged_keys
         status.inserted, status.updated, status.unchanged = counts[INSERT], counts[UPDATE], counts[UNCHANGED]
+        rows, changed = split_result(new_table)
+        commit_table(spark, rows, changed, silver_path)
+        # Only once the table is written, so that a failed run leaves no rejects behind.
         if quarantine_path and status.rejected:
             (rejects.withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz"))
              .write.mode("append").parquet(quarantine_path))
-        rows, changed = split_result(new_table)
-        commit_table(spark, rows, changed, silver_path)
     finally:
         if new_table is not None:
             new_table.unpersist()

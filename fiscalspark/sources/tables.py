@@ -13,8 +13,10 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Scan one Parquet table; with a schema, conform its columns to it."""
-    df = spark.read.parquet(path)
-    return conform(df, schema) if schema is not None else df
+    if schema is None:
+        return spark.read.parquet(path)
+    # With the schema given, a table without any row or file reads as empty.
+    return conform(spark.read.schema(schema).parquet(path), schema)
 
 
 def read_layer(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -22,17 +24,6 @@ def read_layer(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, table_path(root, name), LAYER_SCHEMAS.get(name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when it yields fewer partitions.
-
-    A small input held in one unsplittable file is read by a single task; the
-    per-row text parsing after it then runs on one core.  Inputs large enough
-    to matter already scan as many partitions, and are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -44,3 +44,12 @@ def test_pct_rounds_quotient_then_percentage(spark):
     assert got == [Decimal("12.35"), None, None, Decimal("-20.00"), None]
     pos = [r[0] for r in df.select(pct_if_positive(F.col("x"), F.col("y"))).collect()]
     assert pos == [Decimal("12.35"), Decimal("0"), Decimal("0"), Decimal("-20.00"), None]
+
+
+def test_a_final_line_feed_spoils_amounts_and_periods(spark):
+    from fiscalspark.functions.amounts import parse_amount
+    from fiscalspark.functions.periods import named_period, numeric_period
+    from pyspark.sql import functions as F
+
+    r = spark.range(1).select(parse_amount(F.lit("10,00\n")), numeric_period(F.lit("03/25\n")), named_period(F.lit("mar/25\n"))).first()
+    assert tuple(r) == (None, None, None)
