@@ -80,7 +80,7 @@ def fit_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
     items = items.filter("trim(text) <> ''")
     if (size := items.agg(F.sum(F.length("text") / 4)).first()[0] or 0) > MOST_WORDS:
         raise ValueError(f"a benchmark of about {size:.0f} words is too large; split it")
-    items = items.orderBy("id", "text").toPandas()
+    items = items.orderBy("id", "text").toArrow().to_pandas()
     words, at = hashed_words(pa.array(items["text"], pa.large_string()), LETTERS)
     terms = np.unique(words)
     found = Passages(list(items["id"]), [], [], terms, np.ones(len(terms)))
@@ -134,7 +134,7 @@ def fit_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
 
     summed = texts.mapInArrow(touched, "term long, row array<double>").select("term", F.posexplode("row")).groupBy("term", "pos").agg(F.sum("col").alias("v"))
     image = np.zeros_like(random)
-    rows = summed.toPandas()  # as many numbers as terms times rank
+    rows = summed.toArrow().to_pandas()  # as many numbers as terms times rank
     image[rows["term"].to_numpy(int), rows["pos"].to_numpy(int)] = rows["v"].to_numpy()
     image /= max(np.abs(image).max(initial=0), 1)
     vectors = _vectors(found)

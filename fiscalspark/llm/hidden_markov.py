@@ -130,7 +130,7 @@ def scored(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str
     counts = stored(word_counts(rows.filter("not held_out").select("text")), "words")
     by_form = {r["form"]: (r["n"], r["v"]) for r in counts.groupBy("form").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
     train, kinds = sum(n for n, _ in by_form.values()), sum(v for _, v in by_form.values())
-    common = counts.filter((F.col("n") >= max(1, train / head)) & (F.col("word") != 0)).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    common = counts.filter((F.col("n") >= max(1, train / head)) & (F.col("word") != 0)).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
     # Symbols: the end, the most frequent words, then one for each class with all its other words.
     own = common[:symbols]
     rest = np.array([by_form.get(f, (0, 0)) for f in range(FORMS)], float)
@@ -216,7 +216,7 @@ def _all_counts(learn: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray]
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(both[used, s]) for s in range(states))], names=["line", *(f"s{s}" for s in range(states))])
 
     columns = [f"s{s}" for s in range(states)]
-    found = learn.mapInArrow(expected, "line long, " + ", ".join(f"{c} double" for c in columns)).groupBy("line").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
+    found = learn.mapInArrow(expected, "line long, " + ", ".join(f"{c} double" for c in columns)).groupBy("line").agg(*(F.sum(c).alias(c) for c in columns)).toArrow().to_pandas()
     both = np.zeros((states + 1 + len(model.emits), states))
     both[found["line"].to_numpy(int)] = found[columns].to_numpy()
     return both[: states + 1], both[states + 1:]

@@ -53,7 +53,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, l
             yield pa.RecordBatch.from_arrays([pa.array(list(features(batch.column(0))), pa.list_(pa.float64())), batch.column(1)], names=["x", "label"])
 
     rows = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).join(chosen, "id")
-    rows = rows.select("text", "label").mapInArrow(read, "x array<double>, label int").toPandas()
+    rows = rows.select("text", "label").mapInArrow(read, "x array<double>, label int").toArrow().to_pandas()
     if not len(rows):
         return np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES + 1), 0.5
     x, y = np.stack(rows["x"]), rows["label"].to_numpy(float)

@@ -142,9 +142,9 @@ def _telling_terms(examples: DataFrame, min_examples: int, min_ratio: float, max
     examples = examples.dropDuplicates(["text"])
     ones, others = examples.filter("label = 1").select("text"), examples.filter("label = 0").select("text")
     n1, n0 = ones.count(), others.count()
-    seen = ones.mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_examples).toPandas()
+    seen = ones.mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_examples).toArrow().to_pandas()
     known = np.sort(seen["term"].to_numpy(np.int64).view(np.uint64))
-    rest = others.mapInArrow(lambda b: counted(b, known), "term long, n long").groupBy("term").agg(F.sum("n").alias("m")).toPandas()
+    rest = others.mapInArrow(lambda b: counted(b, known), "term long, n long").groupBy("term").agg(F.sum("n").alias("m")).toArrow().to_pandas()
     both = seen.merge(rest, "left", on="term").fillna({"m": 0})
     a, b = both["n"].to_numpy(float), both["m"].to_numpy(float)
     ratio = (a + 0.5) / (n1 + 1) / ((b + 0.5) / (n0 + 1))
@@ -185,7 +185,7 @@ def fit_index(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text:
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.ListArray.from_arrays(cuts, pa.array(term)), pa.ListArray.from_arrays(cuts, pa.array(n.astype(np.int64)))],
                                              names=["label", "terms", "counts"])
 
-    rows = examples.mapInArrow(vectors, "label int, terms array<long>, counts array<long>").toPandas()
+    rows = examples.mapInArrow(vectors, "label int, terms array<long>, counts array<long>").toArrow().to_pandas()
     examples.unpersist()
     full = rows["terms"].map(len).to_numpy(int) > 0 if len(rows) else np.zeros(0, bool)
     plain = rows["label"].to_numpy(float)[~full]
