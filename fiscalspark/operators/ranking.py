@@ -3,47 +3,36 @@
 rank() over an unpartitioned window moves the whole input to a single
 partition.  Here the input is first reduced to one row per distinct value
 with its count (a partial aggregation), the distinct values are cut into
-ranges by approximate quantiles, a running count is taken inside each range
-(a window partitioned by range), and the ranges' totals (one row per range, a
-bounded table) give each range its offset.  rank = 1 + rows ranked strictly
-before the value, so ties share a rank and leave gaps, as SQL RANK does.
+ranges that grow with the value's magnitude, a running count is taken inside
+each range (a window partitioned by range), and the ranges' totals give each
+range its offset.  rank = 1 + rows ranked strictly before the value, so ties
+share a rank and leave gaps, as SQL RANK does.  Building the plan runs no job.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 64
+DEFAULT_RANGES = 16
 
 
 def rank_by(df: DataFrame, value: str, rank_col: str, descending: bool = True,
             ranges: int = DEFAULT_RANGES) -> DataFrame:
     """df with `rank_col`: 1 plus the number of rows with a strictly better
     `value` (larger when descending).  NULL values are ranked after all others
-    and tie with each other."""
+    and tie with each other.  Each doubling of the value has `ranges` ranges."""
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    probs = [i / ranges for i in range(1, ranges)]
-    # At most ranges - 1 cut points reach the driver, whatever the input size.
-    cuts = sorted(set(counts.select(F.col(value).cast("double").alias("_d")).where(F.col("_d").isNotNull())
-                      .approxQuantile("_d", probs, 0.001)))
-    bounds = F.array(*[F.lit(b) for b in cuts]) if cuts else F.array().cast("array<double>")
     v = F.col(value).cast("double")
-    # Range index grows along the ranking order, so every value of range k
-    # ranks before every value of range k + 1; NULL goes to the last range.
-    if descending:
-        idx = F.size(F.filter(bounds, lambda b: b > v))
-    else:
-        idx = F.size(F.filter(bounds, lambda b: b < v))
-    idx = F.when(F.col(value).isNull(), F.lit(ranges)).otherwise(idx)
-    keyed = counts.withColumn("_range", idx)
-    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    within = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    # Grows with the value, so every value of one range lies before every value
+    # of the next.  NULL has the NULL range.
+    keyed = counts.withColumn("_range", (F.signum(v) * F.floor(F.log2(F.abs(v) + 1) * ranges)).cast("int"))
+    order = lambda c: F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last()
+    within = Window.partitionBy("_range").orderBy(order(value)).rowsBetween(Window.unboundedPreceding, -1)
     keyed = keyed.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-    # One row per range: a table bounded by `ranges`, safe to broadcast.
+    # One row per range: a double has some 2,000 doublings at most, so this is small whatever the input.
     totals = keyed.groupBy("_range").agg(F.sum("_n").alias("_total"))
-    prior = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(prior), F.lit(0))).select(
-        "_range", "_offset")
-    ranked = (keyed.join(F.broadcast(offsets), "_range")
+    prior = Window.orderBy(order("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(F.col("_range").alias("_of"), F.coalesce(F.sum("_total").over(prior), F.lit(0)).alias("_offset"))
+    ranked = (keyed.join(F.broadcast(offsets), F.col("_range").eqNullSafe(F.col("_of")))
               .select(F.col(value).alias("_value"),
                       (F.lit(1) + F.col("_offset") + F.col("_before")).cast("int").alias(rank_col)))
     return df.join(ranked, F.col(value).eqNullSafe(F.col("_value")), "left").drop("_value")

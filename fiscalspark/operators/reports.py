@@ -2,8 +2,9 @@
 
 Each report is a grouped aggregation whose measures are summed per group with
 partial aggregation before the shuffle; percentages use the exact decimal
-rules of fiscalspark.functions.ratios.  Ranks use fiscalspark.operators.ranking
-so no report gathers all groups into one task.
+rules of fiscalspark.functions.ratios.  Ministries are few and ranked by a plain
+window; agency-months are ranked by fiscalspark.operators.ranking, so that no
+task gathers them all.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -72,16 +73,14 @@ def ministry_ranking(silver: DataFrame) -> DataFrame:
         _sum("carryover", "total_carryover"),
         as_decimal(F.sum(F.when(F.col("paid") > 0, F.col("paid")))).alias("_positive_paid"),
     )
-    # Grand total as a scalar subquery over the small grouped result.
-    grand = g.agg(F.sum("_positive_paid")).scalar()
-    out = g.where(F.col("total_paid") > 0).select(
+    # Both windows run over one row per ministry.
+    g = g.withColumn("_grand", F.sum("_positive_paid").over(Window.partitionBy()))
+    return g.where(F.col("total_paid") > 0).select(
         "ministry", F.col("agency_count").cast("bigint"), "total_committed", "total_settled", "total_paid",
-        "total_carryover", pct(F.col("total_paid"), grand).alias("share_pct"),
+        "total_carryover", pct(F.col("total_paid"), F.col("_grand")).alias("share_pct"),
+        F.rank().over(Window.orderBy(F.col("total_paid").desc())).alias("paid_rank"),
         pct(F.col("total_paid"), F.col("total_committed")).alias("execution_pct"),
     )
-    out = rank_by(out, "total_paid", "paid_rank")
-    return out.select("ministry", "agency_count", "total_committed", "total_settled", "total_paid",
-                      "total_carryover", "share_pct", "paid_rank", "execution_pct")
 
 
 def carryover_risk(silver: DataFrame, bands=CARRYOVER_RISK_BANDS, default=CARRYOVER_RISK_DEFAULT) -> DataFrame:
@@ -98,9 +97,8 @@ def carryover_risk(silver: DataFrame, bands=CARRYOVER_RISK_BANDS, default=CARRYO
         pct(F.col("total_carryover"), F.col("total_committed")).alias("carryover_pct"),
         "first_month", "last_month",
     ).withColumn("risk_level", _band(F.col("carryover_pct"), bands, default))
-    out = rank_by(out, "total_carryover", "debt_rank")
-    return out.select("ministry", "agency_count", "total_carryover", "total_committed", "carryover_pct",
-                      "first_month", "last_month", "risk_level", "debt_rank")
+    # The window runs over one row per ministry.
+    return out.withColumn("debt_rank", F.rank().over(Window.orderBy(F.col("total_carryover").desc_nulls_last())))
 
 
 def monthly_execution(silver: DataFrame) -> DataFrame:

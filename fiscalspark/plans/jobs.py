@@ -322,8 +322,9 @@ def silver_refresh(spark, data_dir, run_ts: datetime | None = None):
     """Bronze into the existing Silver; writes the new Silver and returns it."""
     run_ts = run_ts or scheduled_run(spark, data_dir)
     root = new_work_dir(spark, "silver-refresh")
-    out, _ = refresh.refresh_silver(spark, bronze(spark, data_dir), silver(spark, data_dir), run_ts,
-                                    f"{root}/silver", quarantine_path=f"{root}/quarantine/keys")
+    out, status = refresh.refresh_silver(spark, bronze(spark, data_dir), silver(spark, data_dir), run_ts,
+                                         f"{root}/silver", quarantine_path=f"{root}/quarantine/keys")
+    refresh.record_runs(spark, [status], root)
     return out
 
 
@@ -340,7 +341,8 @@ def gold_refresh(spark, data_dir, run_ts: datetime | None = None):
     """Silver rolled up and upserted into the existing Gold; writes and returns it."""
     run_ts = run_ts or scheduled_run(spark, data_dir)
     root = new_work_dir(spark, "gold-refresh")
-    out, _ = refresh.refresh_gold(spark, silver(spark, data_dir), gold(spark, data_dir), run_ts, f"{root}/gold")
+    out, status = refresh.refresh_gold(spark, silver(spark, data_dir), gold(spark, data_dir), run_ts, f"{root}/gold")
+    refresh.record_runs(spark, [status], root)
     return out
 
 

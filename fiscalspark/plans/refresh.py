@@ -69,6 +69,11 @@ def status_frame(spark: SparkSession, statuses) -> DataFrame:
     return spark.createDataFrame([s.row() for s in statuses], STATUS_SCHEMA)
 
 
+def record_runs(spark: SparkSession, statuses, root: str) -> None:
+    """Add status rows to the table of runs below root."""
+    status_frame(spark, statuses).coalesce(1).write.mode("append").parquet(f"{root}/runs")
+
+
 def _change_counts(new_table: DataFrame, keys) -> dict:
     """Source keys inserted, updated and unchanged, from apply_versions'
     flagged output, in one aggregate."""
@@ -189,7 +194,8 @@ def run_chain(spark: SparkSession, bronze: DataFrame, silver: DataFrame, gold: D
     Bronze, then Silver, then Gold, stopping at the first failure.
 
     Returns (new Gold, statuses).  A failed step adds an ERROR status and
-    raises RefreshFailed; later steps write nothing.
+    raises RefreshFailed; later steps write nothing.  Either way the statuses
+    are kept in the table of runs below root.
     """
     statuses = []
     step = "bronze"
@@ -217,7 +223,9 @@ def run_chain(spark: SparkSession, bronze: DataFrame, silver: DataFrame, gold: D
         statuses[-1].status = "ERROR"
         statuses[-1].error = str(exc)
         statuses[-1].finished_at = datetime.now()
+        record_runs(spark, statuses, root)
         raise RefreshFailed(f"refresh stopped at step {step}: {exc}", statuses) from exc
+    record_runs(spark, statuses, root)
     return new_gold, statuses
 
 

@@ -25,10 +25,12 @@ def read_layer(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    """Whether path holds a finished write or, where a cluster leaves out the
+    marker of finished writes, any data."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return any(n == "_SUCCESS" or not n.startswith(("_", ".")) for n in names)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None,
