@@ -4,7 +4,7 @@ Signatures follow BagMinHash: every shingle draws points from Poisson processes,
 one for each doubling of its count, and each place of the signature keeps the
 earliest point that falls on it.  Places agree with the probability of the
 weighted Jaccard similarity.  Equal texts are one node.  Nodes that share a band
-are compared with the smallest node of that band; only where a band still holds
+are compared with the central node of that band; only where a band still holds
 several groups are these compared with each other, in blocks.  Every link is
 verified on the whole texts.
 """
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalspark.llm.common import hashed_words, mixed, slices, stored
@@ -129,10 +129,14 @@ def _verified(batches: Iterator[pa.RecordBatch], size: int, least: float) -> Ite
 
 
 def _links_between(members: pd.DataFrame, size: int, least: float) -> pd.DataFrame:
-    """Links from the strays of one block to members of other groups, one for each two groups that touch."""
+    """Links from the strays of one block to members of other groups, one for each two groups that touch.
+
+    Two texts that share several bands are compared in the first of these only.
+    """
     marks = np.frombuffer(b"".join(members["signature"]), np.uint32).reshape(-1, PLACES)
     node, stray, text = members["node"].to_numpy(), members["stray"].to_numpy(), members["text"].to_numpy()
     group, others, bags, found = members["root"].to_numpy().copy(), np.flatnonzero(~stray), {}, []
+    place = members["place"].iloc[0]
 
     def bag(i: int) -> np.ndarray:
         if node[i] not in bags:
@@ -141,9 +145,11 @@ def _links_between(members: pd.DataFrame, size: int, least: float) -> pd.DataFra
 
     for i in np.flatnonzero(stray):
         apart = others[group[others] != group[i]]
-        alike = (marks[apart] == marks[i]).mean(axis=1)
-        order = np.argsort(-alike, kind="stable")
-        for j in apart[order[: np.count_nonzero(alike >= least - MARGIN)]]:
+        same = marks[apart] == marks[i]
+        alike = same.mean(axis=1)
+        near = np.flatnonzero(alike >= least - MARGIN)
+        near = near[same[near].reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == place]
+        for j in apart[near[np.argsort(-alike[near], kind="stable")]]:
             if group[i] != group[j] and _overlap(bag(i), bag(j), least):
                 found.append((node[i], node[j]))
                 group[group == group[j]] = group[i]
@@ -171,25 +177,29 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         return left.join(whole.toDF("b", "right"), "b").select("a", "b", "left", "right").mapInArrow(
             lambda b: _verified(b, size, least), "a long, b long")
 
-    rows = nodes.select("node", F.explode("bands").alias("band"))
-    shared = stored(rows.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high"), "bands")
-    members = stored(rows.join(shared, "band").select("band", "node", "low"), "members")
-    links = stored(linked(members.filter("node <> low").select(F.col("node").alias("a"), F.col("low").alias("b")).distinct()), "links")
+    # The centre of a band is its member that meets most others in all bands: an original, say, among its edited copies.
+    rows = nodes.select("node", F.posexplode("bands").alias("place", "band"))
+    shared = rows.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    meets = F.sum("n").over(Window.partitionBy("node"))  # of at most BANDS rows
+    members = stored(rows.join(shared, "band").select("band", "place", "node", meets.alias("meets")), "members")
+    centres = members.groupBy("band").agg(F.max_by("node", F.struct("meets", "node")).alias("centre"))
+    pairs = members.join(centres, "band").filter("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))
+    links = stored(linked(pairs.distinct()), "links")
     roots = components(links)
 
     # Bands that still hold several groups: all members outside the largest one are compared with all
-    # others, block by block.  Of bands with the same members one is enough.
-    grouped = stored(members.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root")), "grouped")
+    # others, block by block.  Of bands with the same members the first is enough.
+    grouped = stored(members.join(roots, "node", "left").select("band", "place", "node", F.coalesce("root", "node").alias("root")), "grouped")
     mark = F.sum(F.xxhash64("node", F.lit(1)).cast("decimal(38,0)"))
-    bands = grouped.groupBy("band", "root").agg(F.count("*").alias("n"), mark.alias("mark")).groupBy("band").agg(
+    bands = grouped.groupBy("band", "place", "root").agg(F.count("*").alias("n"), mark.alias("mark")).groupBy("band", "place").agg(
         F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("mark").alias("mark"), F.count("*").alias("groups"))
-    bands = bands.filter("groups > 1 and n > 2").groupBy("n", "mark").agg(F.min_by(F.struct("band", "main", "most"), "band").alias("x")).select("n", "x.*")
+    bands = bands.filter("groups > 1 and n > 2").groupBy("n", "mark").agg(F.min(F.struct("place", "band", "main", "most")).alias("x")).select("n", "x.*")
     count = lambda n: F.ceil(n / BLOCK).cast("int")
-    rest = grouped.join(bands.select("band", "main", count(F.col("n")).alias("blocks"), count(F.col("n") - F.col("most")).alias("sets")), "band")
+    rest = grouped.drop("place").join(bands.select("band", "place", "main", count(F.col("n")).alias("blocks"), count(F.col("n") - F.col("most")).alias("sets")), "band")
     own = lambda n: F.pmod(F.xxhash64("node", F.lit(2)), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    plain = rest.select("band", "node", "root", F.lit(False).alias("stray"), own("blocks").alias("i"), every("sets").alias("j"))
-    strays = rest.filter("root <> main").select("band", "node", "root", F.lit(True).alias("stray"), every("blocks").alias("i"), own("sets").alias("j"))
+    plain = rest.select("band", "place", "node", "root", F.lit(False).alias("stray"), own("blocks").alias("i"), every("sets").alias("j"))
+    strays = rest.filter("root <> main").select("band", "place", "node", "root", F.lit(True).alias("stray"), every("blocks").alias("i"), own("sets").alias("j"))
     used = stored(texts.join(rest.select("node").distinct(), "node").groupBy("node").agg(F.first("text").alias("text")).join(nodes.select("node", "signature"), "node"), "texts")
     more = plain.union(strays).join(used, "node").groupBy("band", "i", "j").applyInPandas(lambda m: _links_between(m, size, least), "a long, b long")
     more = stored(more.distinct(), "links")
