@@ -1,10 +1,10 @@
 """Find benchmark passages in documents, also reworded ones.
 
-Windows of every document become TF-IDF vectors over the benchmark's words.  A
-randomised decomposition of all their co-occurrences, summed task by task,
-gives the latent space in which windows near a passage by cosine are candidates.
-The longest common subsequence of words then decides; a reworded passage must
-also hold the passage's answer.
+Every window of a document is compared with every passage by the words they
+share.  A passage cannot be found in order where too few of its words are found
+at all, so this leaves out no leak, however common the words are.  The longest
+common subsequence of words then decides; a reworded passage must also hold the
+passage's answer and a fair share of its weight, for which rare words count most.
 """
 
 from __future__ import annotations
@@ -20,25 +20,24 @@ from pyspark.sql import functions as F
 
 from fiscalspark.llm.common import LETTERS, hashed_words, slices
 
-WINDOW, STEP = 64, 32
-#: Passages of the benchmark that are compared at a time.
-BLOCK = 4096
+WINDOW, STEP = 128, 32
+#: Longer passages are looked for by pieces of at most so many words.
+PIECE = 64
+#: Pieces that are compared at a time, a multiple of eight.
+BLOCK = 512
 #: The most words that a benchmark may hold, since it is sent to every task.
 MOST_WORDS = 20_000_000
 
 
 @dataclass
 class Passages:
-    """A benchmark's passages: words as term numbers, term weights and latent vectors."""
+    """A benchmark's passages: words and answers as term numbers, and the terms' weights."""
 
     ids: list
     texts: list[np.ndarray]
     answers: list[np.ndarray]
     terms: np.ndarray
     idf: np.ndarray
-    space: np.ndarray | None = None
-    latent: np.ndarray | None = None
-    size: np.ndarray | None = None
 
     def numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The term number of every word, -1 for words that the benchmark lacks, and the texts' limits."""
@@ -48,33 +47,64 @@ class Passages:
         near = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
         return np.where(self.terms[near] == words, near, -1), at
 
-    def windows(self, terms: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Start of each window that holds terms of some weight; then window, term and weight of each entry."""
+    def windows(self, terms: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Start of a window times the number of terms, plus a term in it: sorted, each once."""
         hits = np.flatnonzero(terms >= 0)
-        hits = hits[self.idf[terms[hits]] > 0]
         text = np.searchsorted(at, hits, "right") - 1
         own = (hits - at[text]) // STEP
-        # Every word is in the window that starts at its step and in the one before.
         start = at[text] + own * STEP
-        both, term = np.concatenate([start, (start - STEP)[own > 0]]), np.concatenate([terms[hits], terms[hits][own > 0]])
-        pairs, n = np.unique(both * len(self.terms) + term, return_counts=True)
-        starts, window = np.unique(pairs // len(self.terms), return_inverse=True)
-        term = pairs % len(self.terms)
-        return starts, window, term, (1 + np.log(n)) * self.idf[term]
-
-
-def _product(window: np.ndarray, term: np.ndarray, weight: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """The sparse matrix with these entries, times matrix; one row for each run of equal windows."""
-    heads = np.flatnonzero(np.append(True, window[1:] != window[:-1])) if len(window) else np.zeros(0, int)
-    return np.add.reduceat(matrix[term] * weight[:, None], heads, axis=0) if len(heads) else np.zeros((0, matrix.shape[1]))
+        pairs = np.concatenate([((start - k * STEP) * len(self.terms) + terms[hits])[own >= k] for k in range(WINDOW // STEP)])
+        pairs.sort()
+        return pairs[np.append(True, pairs[1:] != pairs[:-1])] if len(pairs) else pairs
+
+    def pieces(self) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        """The passages' numbers and words by piece, in blocks.
+
+        Of a passage that is found in part, at least one piece is found to the same part.
+        """
+        cut = [(i, piece) for i, t in enumerate(self.texts) if len(t) for piece in np.array_split(t, -(-len(t) // PIECE))]
+        for a in range(0, len(cut), BLOCK):
+            yield np.array([i for i, _ in cut[a: a + BLOCK]]), [piece for _, piece in cut[a: a + BLOCK]]
+
+    def candidates(self, pairs: np.ndarray, same: float, reworded: float) -> Iterator[tuple[int, int, int]]:
+        """Start of a window, passage and length of the piece, wherever the window holds enough words of the piece."""
+        n = max(len(self.terms), 1)
+        for passage, pieces in self.pieces():
+            size = np.array([len(p) for p in pieces])
+            used, term = np.unique(np.concatenate(pieces), return_inverse=True)
+            # Eight pieces share a 64-bit number; no sum exceeds PIECE, so none runs into the next.
+            held = np.zeros((len(used), -(-len(pieces) // 8) * 8), np.uint8)
+            np.add.at(held, (term, np.repeat(np.arange(len(pieces)), size)), 1)
+            held = held.view(np.uint64)
+            place = np.full(n, -1)
+            place[used] = np.arange(len(used))
+            row = place[pairs % n]
+            start, row = pairs[row >= 0] // n, row[row >= 0]
+            heads = np.flatnonzero(np.append(True, start[1:] != start[:-1])) if len(start) else np.zeros(0, int)
+            for a in range(0, len(heads), 4096):
+                own = heads[a: a + 4096]
+                end = heads[a + 4096] if a + 4096 < len(heads) else len(row)
+                both = np.add.reduceat(held[row[own[0]: end]], own - own[0], axis=0).view(np.uint8)[:, : len(pieces)]
+                window, piece = np.nonzero(both >= reworded * size)
+                first, item = start[own[window]], passage[piece]
+                # A passage in one piece needs its answer in the same window, unless nearly all of it is there.
+                whole = np.array([len(self.texts[i]) for i in passage]) == size
+                unsure = np.flatnonzero(whole[piece] & (both[window, piece] < same * size[piece]))
+                keep = np.ones(len(window), bool)
+                answers = [self.answers[i] for i in passage]
+                for k in range(max(map(len, answers))):
+                    word = np.array([t[min(k, len(t) - 1)] for t in answers])[piece[unsure]]
+                    sought = first[unsure] * n + word
+                    keep[unsure] &= pairs[np.minimum(np.searchsorted(pairs, sought), len(pairs) - 1)] == sought
+                yield from zip(first[keep].tolist(), item[keep].tolist(), size[piece[keep]].tolist())
 
 
 def fit_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", answer: str | None = None,
-                 rank: int = 256, answer_words: int = 4, most_common: float = 0.01) -> Passages:
-    """The benchmark in the latent space of all windows of docs.
+                 answer_words: int = 4) -> Passages:
+    """The benchmark's passages, with words weighed by how few of docs hold them.
 
-    Without an answer column, the last answer_words words of a passage are its answer.  Words in over
-    most_common of the documents have no weight.  Null or empty passages are left out.
+    Without an answer column, the last answer_words words of a passage are its answer.  Every word has
+    some weight.  Null or empty passages are left out.
     """
     items = benchmark.select(F.col(item_id).alias("id"), F.col(text).alias("text"), (F.col(answer) if answer else F.lit(None).cast("string")).alias("answer"))
     items = items.filter("trim(text) <> ''")
@@ -82,12 +112,12 @@ def fit_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
         raise ValueError(f"a benchmark of about {size:.0f} words is too large; split it")
     items = items.orderBy("id", "text").toArrow().to_pandas()
     words, at = hashed_words(pa.array(items["text"], pa.large_string()), LETTERS)
-    terms = np.unique(words)
-    found = Passages(list(items["id"]), [], [], terms, np.ones(len(terms)))
-    own, _ = found.numbers(pa.array(items["text"], pa.large_string()))
-    told, to = found.numbers(pa.array(items["answer"], pa.large_string()))
-    found.texts = [own[a:b] for a, b in zip(at, at[1:])]
-    found.answers = [told[a:b] if b > a else t[-answer_words:] for a, b, t in zip(to, to[1:], found.texts)]
+    told, to = hashed_words(pa.array(items["answer"], pa.large_string()), LETTERS)
+    terms = np.unique(np.concatenate([words, told]))
+    own, told = np.searchsorted(terms, words), np.searchsorted(terms, told)
+    texts = [own[a:b] for a, b in zip(at, at[1:])]
+    answers = [told[a:b] if b > a else t[-answer_words:] for a, b, t in zip(to, to[1:], texts)]
+    found = Passages(list(items["id"]), texts, answers, terms, np.ones(len(terms)))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(len(terms), np.int64), 0
@@ -100,63 +130,12 @@ def fit_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(total[used], n))], names=["term", "n"])
 
-    texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    df = dict(texts.mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n")).collect())
-    n = max(df.get(-1, 0), 1)
-    df = np.array([df.get(i, 0) for i in range(len(terms))], float)
-    common = df > most_common * n
-    found.idf = np.log((1 + n) / (1 + df)) + 1
-    if len(found.texts) and not any((~common[t]).any() for t in found.texts):
-        common[:] = False  # a tiny or uniform corpus: no word tells more than others
-    found.idf[common] = 0
-
-    # Co-occurrences of terms, C = A'A + B'B with windows A and passages B, are never formed: only C
-    # times a random matrix is, which is enough for the largest eigenvectors (Nystrom's method).
-    rank = min(rank, len(terms))
-    random = np.random.default_rng(11).standard_normal((len(terms), rank))
-
-    def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, alone = np.zeros_like(random), np.zeros(len(terms))
-        for batch in slices(batches, 0):
-            _, window, term, weight = found.windows(*found.numbers(batch.column(0)))
-            single = np.bincount(window)[window] == 1
-            alone += np.bincount(term[single], weight[single] ** 2, len(terms))
-            window, term, weight = window[~single], term[~single], weight[~single]
-            for a in range(0, len(term), 1 << 14):  # a window cut in two counts as two
-                part = slice(a, a + (1 << 14))
-                _, rows = np.unique(window[part], return_inverse=True)
-                seen = _product(rows, term[part], weight[part], random)
-                order = np.argsort(term[part], kind="stable")
-                total[np.unique(term[part])] += _product(term[part][order], rows[order], weight[part][order], seen)
-        total += alone[:, None] * random
-        used = np.flatnonzero(total.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(list(total[used]), pa.list_(pa.float64()))], names=["term", "row"])
-
-    summed = texts.mapInArrow(touched, "term long, row array<double>").select("term", F.posexplode("row")).groupBy("term", "pos").agg(F.sum("col").alias("v"))
-    image = np.zeros_like(random)
-    rows = summed.toArrow().to_pandas()  # as many numbers as terms times rank
-    image[rows["term"].to_numpy(int), rows["pos"].to_numpy(int)] = rows["v"].to_numpy()
-    image /= max(np.abs(image).max(initial=0), 1)
-    vectors = _vectors(found)
-    image += vectors.T @ (vectors @ random)
-    core = random.T @ image
-    value, side = np.linalg.eigh((core + core.T) / 2)
-    real = value > value.max(initial=0) * 1e-10
-    found.space = np.linalg.qr(image @ (side[:, real] / np.sqrt(value[real])))[0].astype(np.float32)
-    latent = vectors @ found.space
-    found.size = np.linalg.norm(latent, axis=1)
-    found.latent = (latent / np.maximum(found.size, 1e-9)[:, None]).astype(np.float32)
+    rows = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
+    df = dict(rows.mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n")).collect())
+    found.idf = np.log((1 + df.get(-1, 0)) / (1 + np.array([df.get(i, 0) for i in range(len(terms))], float))) + 1
     return found
 
 
-def _vectors(found: Passages) -> np.ndarray:
-    vectors = np.zeros((len(found.texts), len(found.terms)))
-    for i, t in enumerate(found.texts):
-        own, n = np.unique(t, return_counts=True)
-        vectors[i, own] = (1 + np.log(n)) * found.idf[own]
-    return vectors
-
-
 def common_words(passage: np.ndarray, text: np.ndarray) -> int:
     """The length of the longest common subsequence, with one bit per word of the passage."""
     places: dict[int, int] = {}
@@ -172,41 +151,44 @@ def common_words(passage: np.ndarray, text: np.ndarray) -> int:
 def leaks(passages: Passages, text: str = "text", near: float = 0.35, same: float = 0.75, reworded: float = 0.5) -> Column:
     """For each text an array of item_id and overlap, the share of the passage's words found in order.
 
-    Candidates have a cosine of at least near.  A passage counts from an overlap of same on, or from
-    reworded on if its whole answer follows in the same order.  Null and empty texts have no leaks.
+    The words must lie within a stretch three times as long as the passage.  A passage counts from an
+    overlap of same on, or from reworded on if its whole answer follows in the same order and the words
+    found have at least the share near of its squared weight.  Null and empty texts have no leaks.
     """
+    def overlap(item: int, near_by: np.ndarray) -> float:
+        passage, answer = passages.texts[item], passages.answers[item]
+        best, n = 0.0, len(passage)
+        if common_words(passage, near_by) < reworded * n:
+            return best
+        for a in range(0, max(len(near_by) - 2 * n, 1), n):
+            part = near_by[a: a + 3 * n]
+            share = common_words(passage, part) / n
+            if share <= best or share < reworded:
+                continue
+            if share < same:
+                weight = passages.idf[passage] ** 2
+                if common_words(answer, part) < len(answer) or weight[np.isin(passage, part)].sum() < near * weight.sum():
+                    continue
+            best = share
+        return best
+
     @F.pandas_udf("array<struct<item: int, overlap: double>>")
     def find(texts: pd.Series) -> pd.Series:
         result: list[list] = [[] for _ in range(len(texts))]
         done = 0
         for batch in slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], names=["text"])], 0):
             terms, at = passages.numbers(batch.column(0))
-            starts, window, term, weight = passages.windows(terms, at)
             best: dict[tuple[int, int], float] = {}
-            # No cosine can make up for a window with less weight than this.
-            heavy = np.sqrt(np.bincount(window, weight ** 2)) >= near * passages.size.min(initial=np.inf) if len(window) else np.zeros(0, bool)
-            part = heavy[window]
-            starts, window, term, weight = starts[heavy], (np.cumsum(heavy) - 1)[window[part]], term[part], weight[part]
-            for a in range(0, len(starts), 4096):
-                part = slice(*np.searchsorted(window, [a, a + 4096]))
-                latent = _product(window[part], term[part], weight[part], passages.space).astype(np.float32)
-                size = np.linalg.norm(latent, axis=1)
-                for b in range(0, len(passages.ids), BLOCK):
-                    dots = latent @ passages.latent[b: b + BLOCK].T
-                    # Near by cosine, and with a fair share of the passage's weight.
-                    hit = (dots >= near * size[:, None]) & (dots >= near * passages.size[b: b + BLOCK]) & (dots > 0)
-                    for row, item in zip(*np.nonzero(hit)):
-                        start, passage = starts[a + row], passages.texts[b + item]
-                        own = int(np.searchsorted(at, start, "right")) - 1
-                        room = len(passage)
-                        near_by = terms[max(at[own], start - room): min(at[own + 1], start + WINDOW + room)]
-                        share = common_words(passage, near_by) / len(passage)
-                        answer = passages.answers[b + item]
-                        if share >= same or share >= reworded and common_words(answer, near_by) == len(answer):
-                            key = (done + own, b + int(item))
-                            best[key] = max(best.get(key, 0), share)
-            for (row, item), share in best.items():
-                result[row].append({"item": item, "overlap": share})
+            for start, item, size in passages.candidates(passages.windows(terms, at), same, reworded):
+                own = int(np.searchsorted(at, start, "right")) - 1
+                if best.get((own, item), 0) == 1:
+                    continue
+                room = 2 * (len(passages.texts[item]) - size)
+                share = overlap(item, terms[max(at[own], start - room): min(at[own + 1], start + WINDOW + room)])
+                if share > best.get((own, item), 0):
+                    best[own, item] = share
+            for (own, item), share in sorted(best.items()):
+                result[done + own].append({"item": item, "overlap": share})
             done += batch.num_rows
         return pd.Series(result, dtype=object)
 
