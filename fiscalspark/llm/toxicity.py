@@ -56,11 +56,15 @@ class Vocabulary:
 
 @dataclass
 class ExampleIndex:
-    """Postings of unit vectors by term, with the largest weight per term and block of examples."""
+    """Postings of unit vectors by term, with the largest weight per term and block of vectors.
+
+    Examples with the same vector are stored once, with their number and how many of them have label 1.
+    """
 
     vocabulary: Vocabulary
     idf: np.ndarray
-    labels: np.ndarray
+    sizes: np.ndarray
+    ones: np.ndarray
     postings: list[tuple[np.ndarray, np.ndarray]]
     limits: np.ndarray
     largest: np.ndarray
@@ -70,9 +74,14 @@ class ExampleIndex:
     @classmethod
     def build(cls, vocabulary: Vocabulary, idf: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
               prior: float, neighbours: int) -> ExampleIndex:
-        # Examples with the same strongest terms share blocks, which makes the bounds tight.
         units = [unit(idf, t, n) for t, n in vectors]
-        order = sorted(range(len(units)), key=lambda i: tuple(vectors[i][0][np.argsort(-units[i], kind="stable")[:4]]))
+        known: dict[bytes, int] = {}
+        same = np.array([known.setdefault(np.asarray(t).tobytes() + u.round(12).tobytes(), len(known)) for (t, _), u in zip(vectors, units)], int)
+        first = np.unique(same, return_index=True)[1]
+        sizes, ones = np.bincount(same, minlength=len(first)), np.bincount(same, labels, len(first))
+        vectors, units = [vectors[i] for i in first], [units[i] for i in first]
+        # Examples with the same strongest terms share blocks, which makes the bounds tight.
+        order = np.array(sorted(range(len(units)), key=lambda i: tuple(vectors[i][0][np.argsort(-units[i], kind="stable")[:4]])), int)
         blocks = -(-len(units) // BLOCK)
         rows = np.repeat(np.arange(len(units)), [len(units[i]) for i in order])
         terms = np.concatenate([vectors[i][0] for i in order]) if units else np.zeros(0, np.int64)
@@ -84,14 +93,14 @@ class ExampleIndex:
         cuts = np.searchsorted(terms, np.arange(len(idf) + 1))
         postings = [(rows[a:b], weights[a:b]) for a, b in zip(cuts, cuts[1:])]
         limits = np.array([np.searchsorted(r, np.arange(blocks + 1) * BLOCK) for r, _ in postings]).reshape(len(idf), blocks + 1)
-        return cls(vocabulary, idf, labels[order], postings, limits, largest, prior, neighbours)
+        return cls(vocabulary, idf, sizes[order], ones[order], postings, limits, largest, prior, neighbours)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples by cosine and their cosines; of equal ones, the earlier in the index."""
+        """The vectors of the nearest examples by cosine and their cosines, with all that are as near as the last."""
         bounds = weights @ self.largest[terms]
         rows, scores, worst = np.zeros(0, np.int64), np.zeros(0), 0.0
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(rows) == self.neighbours and bounds[block] < worst - 1e-12:
+            if bounds[block] <= 0 or bounds[block] < worst - 1e-12:
                 break
             found = np.zeros(BLOCK)
             for t, w in zip(terms, weights):
@@ -102,21 +111,29 @@ class ExampleIndex:
             if not len(some):
                 continue
             rows, scores = np.append(rows, some + block * BLOCK), np.append(scores, found[some])
-            best = np.lexsort((rows, -scores.round(12)))[: self.neighbours]
+            best = np.lexsort((rows, -scores.round(12)))
             rows, scores = rows[best], scores[best]
-            if len(rows) == self.neighbours:
-                if bounds[block] <= worst + 1e-12 and scores[-1] <= worst:
-                    break  # only ties are left
-                worst = scores[-1]
+            last = np.searchsorted(np.cumsum(self.sizes[rows]), self.neighbours)
+            if last < len(rows):
+                worst = scores[last]
+                near = scores >= worst - 1e-12
+                rows, scores = rows[near], scores[near]
         return rows, scores
 
     def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, int]:
         """The share of label 1 among the neighbours, weighted by cosine, and how many there are.
 
+        Examples that are equally near as the last neighbour share the places left, so all of them count.
         One neighbour's weight of the share among examples without any term is mixed in.
         """
         rows, near = self.nearest(terms, unit(self.idf, terms, counts))
-        return float((near @ self.labels[rows] + self.prior) / (near.sum() + 1)), len(rows)
+        if not len(rows):
+            return self.prior, 0
+        sizes, tied = self.sizes[rows], near <= near.min() + 1e-12
+        nearer = sizes[~tied].sum()
+        places = min(self.neighbours - nearer, sizes[tied].sum())
+        near = near * np.where(tied, places / sizes[tied].sum(), 1)
+        return float((near @ self.ones[rows] + self.prior) / (near @ sizes + 1)), int(nearer + places)
 
 
 def unit(idf: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
