@@ -33,9 +33,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id; documents without an id stay."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(stored(groups.filter("doc_id <> group_id").select("doc_id").distinct(), "copies"), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies one row: that with the smallest id, or any of those without an id if none has one."""
+    # Ids can repeat or be missing, so rows are told apart by a key that is written with them.
+    keyed = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "keyed")
+    order = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "key")
+    groups = near_duplicates.near_duplicate_groups(keyed.select(order.alias("doc_id"), "row.text"))
+    copies = stored(groups.filter("doc_id.key <> group_id.key").select("doc_id.key"), "copies")
+    return keyed.join(copies, "key", "left_anti").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
