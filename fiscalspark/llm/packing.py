@@ -27,13 +27,16 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 @lru_cache(maxsize=2)
 def load_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE vocabulary of a tokenizers JSON file; special tokens are ordinary text.
+    """The byte-level BPE vocabulary of a tokenizers JSON file, with its added tokens.
 
     tiktoken gives the same ids as tokenizers in a fifth of the time.  It needs merges in the order
-    of the ids, which is checked.
+    of the ids and added tokens that match anywhere as they are, which is checked.
     """
     with open(path, encoding="utf-8") as f:
-        model = json.load(f)["model"]
+        whole = json.load(f)
+    model, added = whole["model"], whole.get("added_tokens") or []
+    if odd := [t["content"] for t in added if t.get("single_word") or t.get("lstrip") or t.get("rstrip")]:
+        raise ValueError(f"{path}: added tokens that depend on the text around them: {odd}")
     vocab = model["vocab"]
     merges = [m if isinstance(m, str) else " ".join(m) for m in model["merges"]]
     if any(vocab[m.replace(" ", "")] != 256 + i for i, m in enumerate(merges)):
@@ -43,16 +46,18 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     byte_of = {chr(b): b for b in plain}
     byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in vocab.items() if i < 256 + len(merges)}
-    return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={t["content"]: t["id"] for t in added})
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encode = load_encoding(vocabulary).encode_ordinary
+    encoding = load_encoding(vocabulary)
+    added = encoding.special_tokens_set
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             rows, piece, start, size, ids = [], [], [], [], []
             for i, text in enumerate(batch.column(1).slice(at, 500)):
-                own = encode(text.as_py() or "")
+                text = text.as_py() or ""
+                own = encoding.encode(text, allowed_special=added) if any(t in text for t in added) else encoding.encode_ordinary(text)
                 own.append(end_id)
                 data = np.array(own, "<u4").tobytes()
                 first = (len(own) - 1) % length + 1
