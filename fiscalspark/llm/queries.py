@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalspark.llm import decontamination, hidden_markov, line_dedup, near_duplicates, packing, secrets, site_quality, toxicity, warc, weak_rules
+from fiscalspark.llm import (decontamination, exact_duplicates, hidden_markov, line_dedup, near_duplicates, packing, secrets, site_quality, toxicity, warc,
+                             weak_rules, whitening)
 from fiscalspark.llm.common import held_out
 from fiscalspark.session import new_work_dir
 
@@ -94,3 +95,15 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_warc(spark, path).select(
         F.col("record_id").cast(kind).alias("page_id"), F.when(again, F.col("payload_bytes")).otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
         F.when(again, F.col("payload_digest")).otherwise(F.sha2("payload", 256)).alias("payload_digest"), "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def drop_equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which row of each group of equal texts stays."""
+    found = exact_duplicates.equal_texts(_table(spark, folder, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their first eight principal components.  A deviation beyond 64 bits is null."""
+    found = whitening.whitened(_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
