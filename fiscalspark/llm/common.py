@@ -3,9 +3,11 @@ and hashing of the words or lines of whole Arrow batches."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,37 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sieve(hashes: DataFrame, bits: int = 28) -> Callable[[Column], Column]:
+    """A test for 64-bit hashes that all values of hashes' only column pass, and few others.
+
+    It is a table of 2**bits bits, whatever the number of hashes, that every task reads.  The more of them
+    are set the more others pass, so use it ahead of an exact join to spare most rows the shuffle.
+    """
+    part = min(bits, 19)
+    places = hashes.select(F.shiftrightunsigned(F.col(hashes.columns[0]), 64 - bits).alias("at")).distinct()
+
+    def marked(rows: pd.DataFrame) -> pd.DataFrame:
+        found = np.zeros(1 << part, bool)
+        found[rows["at"].to_numpy() & ((1 << part) - 1)] = True
+        return pd.DataFrame({"part": [rows["at"].iloc[0] >> part], "bits": [zlib.compress(np.packbits(found).tobytes(), 1)]})
+
+    parts = places.groupBy(F.shiftright("at", part)).applyInPandas(marked, "part long, bits binary").collect()
+    table = hashes.sparkSession.sparkContext.broadcast({r["part"]: bytes(r["bits"]) for r in parts})
+    opened: list[np.ndarray] = []
+
+    @F.pandas_udf("boolean")
+    def passes(hashed: pd.Series) -> pd.Series:
+        if not opened:
+            whole = np.zeros((1 << (bits - part), (1 << part) // 8), np.uint8)
+            for i, packed in table.value.items():
+                whole[i] = np.frombuffer(zlib.decompress(packed), np.uint8)
+            opened.append(whole.ravel())
+        at = hashed.to_numpy(np.int64).view(np.uint64) >> np.uint64(64 - bits)
+        return pd.Series((opened[0][at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8) & 1).astype(bool))
+
+    return passes
+
+
 def held_out(doc_id: str, remainder: int) -> Column:
     """Whether a document belongs to the fifth of the ids that no model learns from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == remainder, F.lit(False))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fiscalspark.llm.common import hashed_words, mixed, slices, stored
+from fiscalspark.llm.common import hashed_words, mixed, sieve, slices, stored
 from fiscalspark.llm.components import components
 
 BANDS, ROWS = 25, 5
@@ -168,11 +168,15 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     signed = texts.mapInArrow(lambda b: _signed(b, size), "node long, bands array<long>, signature binary")
     nodes = stored(signed.groupBy("node").agg(F.first("bands").alias("bands"), F.first("signature").alias("signature")), "signatures")
 
+    def texts_of(some: DataFrame) -> DataFrame:
+        """The text of each of these nodes.  Only texts that pass the sieve are shuffled."""
+        some = stored(some.distinct(), "nodes")
+        return texts.filter(sieve(some)("node")).join(some, "node").groupBy("node").agg(F.first("text").alias("text"))
+
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose texts overlap enough."""
         pairs = stored(pairs, "pairs")
-        used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        whole = stored(texts.join(used, "node").groupBy("node").agg(F.first("text").alias("text")), "texts")
+        whole = stored(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node"))), "texts")
         left = pairs.join(whole.toDF("a", "left"), "a")
         return left.join(whole.toDF("b", "right"), "b").select("a", "b", "left", "right").mapInArrow(
             lambda b: _verified(b, size, least), "a long, b long")
@@ -200,7 +204,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     plain = rest.select("band", "place", "node", "root", F.lit(False).alias("stray"), own("blocks").alias("i"), every("sets").alias("j"))
     strays = rest.filter("root <> main").select("band", "place", "node", "root", F.lit(True).alias("stray"), every("blocks").alias("i"), own("sets").alias("j"))
-    used = stored(texts.join(rest.select("node").distinct(), "node").groupBy("node").agg(F.first("text").alias("text")).join(nodes.select("node", "signature"), "node"), "texts")
+    used = stored(texts_of(rest.select("node")).join(nodes.select("node", "signature"), "node"), "texts")
     more = plain.union(strays).join(used, "node").groupBy("band", "i", "j").applyInPandas(lambda m: _links_between(m, size, least), "a long, b long")
     more = stored(more.distinct(), "links")
     if not more.isEmpty():

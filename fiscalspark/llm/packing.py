@@ -9,6 +9,7 @@ place, wherever it lies.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,12 +19,17 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fiscalspark.llm.common import stored
 
 #: How byte-level BPE vocabularies of this kind split a text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: Runs of blanks that tiktoken's search for words could run out of stack on.
+LONG_BLANK = 100_000
+_LONG_BLANK = re.compile(rf"\s{{{LONG_BLANK}}}")
+
 
 @lru_cache(maxsize=2)
 def load_encoding(path: str) -> tiktoken.Encoding:
@@ -49,16 +55,27 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={t["content"]: t["id"] for t in added})
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
+@lru_cache(maxsize=2)
+def load_tokenizer(path: str) -> Tokenizer:
+    """The same vocabulary as tokenizers reads it: slower, but at ease with any text."""
+    return Tokenizer.from_file(path)
+
+
+def encoded(text: str, vocabulary: str) -> list[int]:
+    """The token ids of a text, without an end."""
+    if len(text) >= LONG_BLANK and _LONG_BLANK.search(text):
+        return load_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
     encoding = load_encoding(vocabulary)
     added = encoding.special_tokens_set
+    return encoding.encode(text, allowed_special=added) if any(t in text for t in added) else encoding.encode_ordinary(text)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             rows, piece, start, size, ids = [], [], [], [], []
             for i, text in enumerate(batch.column(1).slice(at, 500)):
-                text = text.as_py() or ""
-                own = encoding.encode(text, allowed_special=added) if any(t in text for t in added) else encoding.encode_ordinary(text)
-                own.append(end_id)
+                own = [*encoded(text.as_py() or "", vocabulary), end_id]
                 data = np.array(own, "<u4").tobytes()
                 first = (len(own) - 1) % length + 1
                 limits = [0, *range(first, len(own) + 1, length)]

@@ -1,5 +1,6 @@
 """Equal texts, whitened embeddings and spelling variants against plain versions, on small made-up rows."""
 
+import os
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -8,7 +9,10 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from fiscalspark.llm import exact_duplicates, spelling_variants, whitening
+from tokenizers import Tokenizer
+
+from fiscalspark.llm import exact_duplicates, packing, spelling_variants, whitening
+from fiscalspark.llm.common import sieve
 
 
 def fold(text):
@@ -114,3 +118,20 @@ def test_a_vocabulary_counts_runs_of_letters(spark):
     texts = ["Élan ÉLAN hello-Hello  HELLO", None, "", "hellos hellos2hellos", "hello " * 200_000]
     got = spelling_variants.vocabulary(spark.createDataFrame([(t, 1) for t in texts], "text string, n int"))
     assert {r["word"]: r["n"] for r in got.collect()} == {"hello": 200_003, "hellos": 3}
+
+
+def test_a_sieve_passes_all_its_hashes_and_few_others(spark):
+    hashed = spark.range(20_000).selectExpr("id", "xxhash64(id) as hash")
+    passes = sieve(hashed.filter("id % 10 = 0").select("hash"), bits=20)
+    got = {r["id"] for r in hashed.filter(passes("hash")).collect()}
+    assert got >= set(range(0, 20_000, 10)) and len(got) < 2_300
+    assert hashed.filter(sieve(hashed.limit(0).select("hash"))("hash")).count() == 0
+
+
+@pytest.mark.parametrize("blank", [" ", "\n", " \t"])
+def test_long_blank_runs_are_encoded_as_by_tokenizers(blank):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = f"one{blank * (2_000_000 // len(blank))}two"
+    assert packing.encoded(text, path) == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    short = f"one{blank * 90_000} two"
+    assert packing.encoded(short, path) == Tokenizer.from_file(path).encode(short, add_special_tokens=False).ids
