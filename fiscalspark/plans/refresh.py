@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from fiscalspark.operators.reports import monthly_rollup
 from fiscalspark.operators.staging import classify_bronze, dedupe_staged_keys, split_staged, stage_silver
 from fiscalspark.operators.upsert import INSERT, UNCHANGED, UPDATE, apply_versions, split_result
-from fiscalspark.schemas import GOLD, GOLD_KEY, GOLD_MEASURES, SILVER, SILVER_AMOUNTS, SILVER_KEY, conform
+from fiscalspark.schemas import BRONZE_B, GOLD, GOLD_KEY, GOLD_MEASURES, SILVER, SILVER_AMOUNTS, SILVER_KEY, conform
+from fiscalspark.sources.bronze import load_bronze, read_bronze
 from fiscalspark.sources.tables import read_table, table_exists, write_table
 
 SILVER_WRITTEN = ("ministry", "agency") + SILVER_AMOUNTS + ("source_file",)
@@ -201,15 +202,14 @@ def run_chain(spark: SparkSession, bronze: DataFrame, silver: DataFrame, gold: D
     step = "bronze"
     try:
         if landing is not None:
-            from fiscalspark.sources.bronze import load_bronze
-
             st = StepStatus("bronze", run_ts)
             statuses.append(st)
-            loaded = load_bronze(spark, landing, bronze_path, run_ts, quarantine_path=f"{root}/quarantine/records")
+            loaded = load_bronze(spark, landing, bronze_path, run_ts, f"{root}/quarantine/records", earlier=bronze)
             st.rows_read, st.rejected = loaded["records"], loaded["rejected"]
             st.inserted, st.unchanged, st.updated, st.duplicates = loaded["appended"], loaded["skipped_files"], 0, 0
             st.finished_at = datetime.now()
-            bronze = read_table(spark, bronze_path)
+            loaded = conform(read_bronze(spark, bronze_path).where("layout = 'b'"), BRONZE_B)
+            bronze = loaded if bronze is None else bronze.unionByName(loaded)
         step = "silver"
         new_silver, st = refresh_silver(spark, bronze, silver, run_ts, f"{root}/silver",
                                         quarantine_path=f"{root}/quarantine/keys")

@@ -5,7 +5,7 @@ the carryover paid, the older layout (a) lacks both.  Silver is one row per
 agency code and month, Gold one row per month and ministry.
 """
 
-from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, StructField, StructType,
+from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
 MONEY = DecimalType(20, 2)
@@ -28,6 +28,8 @@ _FILE_FIELDS = [StructField("source_file", StringType()), StructField("file_path
                 StructField("loaded_at", TimestampNTZType())]
 
 BRONZE_B = StructType([StructField(c, StringType()) for c in LAYOUT_B_FIELDS] + _FILE_FIELDS)
+# Bronze as the file load keeps it: both layouts in the current one's fields, with the layout's letter.
+BRONZE = StructType([StructField("layout", StringType())] + BRONZE_B.fields)
 BRONZE_A = StructType([StructField(c, StringType()) for c in LAYOUT_A_FIELDS] + _FILE_FIELDS)
 
 SILVER = StructType([
@@ -52,9 +54,16 @@ GOLD = StructType(
 )
 GOLD_KEY = ("month", "ministry")
 
-LANDING_LINES = StructType([
-    StructField("file_path", StringType()), StructField("file_modified_at", TimestampNTZType()),
-    StructField("line_no", LongType()), StructField("line", StringType()),
+# Records that no layout fits; line_no counts a file's records, its header being 1.
+QUARANTINE = StructType([
+    StructField("file_path", StringType()), StructField("file_size", LongType()), StructField("file_modified_at", TimestampNTZType()),
+    StructField("line_no", LongType()), StructField("line", StringType()), StructField("field_count", IntegerType()),
+    StructField("quarantined_at", TimestampNTZType()),
+])
+# File versions that loads took; a load counts once its versions are here.
+LOADED_FILES = StructType([
+    StructField("file_path", StringType()), StructField("file_size", LongType()), StructField("modified_at", TimestampNTZType()),
+    StructField("load", StringType()), StructField("loaded_at", TimestampNTZType()),
 ])
 
 

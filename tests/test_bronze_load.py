@@ -3,11 +3,15 @@
 import os
 from datetime import datetime
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fiscalspark.plans import jobs, refresh
-from fiscalspark.schemas import GOLD, LAYOUT_B_FIELDS
-from fiscalspark.sources.bronze import load_bronze
+from fiscalspark.schemas import GOLD, LAYOUT_A_FIELDS, LAYOUT_B_FIELDS, LOADED_FILES
+from fiscalspark.sources import bronze as bronze_source
+from fiscalspark.sources.bronze import load_bronze, read_bronze, read_quarantine
+from fiscalspark.streaming import bronze_stream
 
 HEADER = "\t".join(LAYOUT_B_FIELDS)
 
@@ -16,10 +20,10 @@ def record(code: str, paid: str) -> str:
     return "\t".join(["03/25", code, "Saúde", "Fundo", "100,00", "90,00", paid, "5,00", "1,00"])
 
 
-def deliver(root: str, name: str, *records: str, at: int = 1_740_000_000) -> None:
+def deliver(root: str, name: str, *records: str, at: int = 1_740_000_000, header: str = HEADER) -> None:
     os.makedirs(root, exist_ok=True)
     with open(f"{root}/{name}", "wb") as fh:
-        fh.write("\n".join([HEADER, *records]).encode("iso-8859-1"))
+        fh.write("\n".join([header, *records]).encode("iso-8859-1"))
     os.utime(f"{root}/{name}", (at, at))
 
 
@@ -37,18 +41,82 @@ def test_a_file_loads_once_even_without_good_records_and_in_another_time_zone(sp
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert counts[0] == {"files": 2, "skipped_files": 0, "records": 2, "appended": 1, "rejected": 1}
     assert [c["files"] for c in counts] == [2, 0, 0]
-    assert spark.read.parquet(rejects).count() == 1 and spark.read.parquet(bronze).count() == 1
+    assert read_quarantine(spark, rejects, bronze).count() == 1 and read_bronze(spark, bronze).count() == 1
 
 
-def test_a_replaced_file_loads_again_and_an_unlisted_load_does_not(spark, workdir):
+def test_a_replaced_file_loads_again(spark, workdir):
     land, bronze = f"{workdir}/land", f"{workdir}/bronze"
     deliver(land, "a.tsv", record("1", "10,00"))
     load_bronze(spark, land, bronze, datetime(2025, 4, 1))
-    # Listed elsewhere, as if the run had stopped before it listed its files.
-    assert load_bronze(spark, land, bronze, datetime(2025, 4, 2), files_path=f"{workdir}/other")["files"] == 0
     deliver(land, "a.tsv", record("1", "20,00"), at=1_750_000_000)
     assert load_bronze(spark, land, bronze, datetime(2025, 4, 3))["appended"] == 1
-    assert {r["paid"] for r in spark.read.parquet(bronze).collect()} == {"10,00", "20,00"}
+    assert {r["paid"] for r in read_bronze(spark, bronze).collect()} == {"10,00", "20,00"}
+
+
+@pytest.mark.parametrize("stop", ["rejects", "commit"])
+def test_a_load_that_stops_leaves_nothing_and_is_made_up_for(spark, workdir, monkeypatch, stop):
+    land, bronze, rejects = f"{workdir}/land", f"{workdir}/bronze", f"{workdir}/rejects"
+    deliver(land, "a.tsv", record("1", "10,00"), "too\tfew")
+    with monkeypatch.context() as broken:
+        broken.setattr(bronze_source, {"rejects": "record_numbers", "commit": "files_table"}[stop], None)
+        if stop == "commit":
+            broken.setattr(bronze_source, "loaded_files", lambda *_: spark.createDataFrame([], LOADED_FILES))
+        with pytest.raises(TypeError):
+            load_bronze(spark, land, bronze, datetime(2025, 4, 1), rejects)
+    assert len(os.listdir(bronze)) == 1 and read_bronze(spark, bronze).count() == 0
+    counts = [load_bronze(spark, land, bronze, datetime(2025, 4, day), rejects)["appended"] for day in (2, 3, 4)]
+    assert counts == [1, 0, 0]
+    assert [r["loaded_at"].day for r in read_bronze(spark, bronze).collect()] == [2]
+    assert [(r["line_no"], r["line"], r["field_count"]) for r in read_quarantine(spark, rejects, bronze).collect()] == [(3, "too\tfew", 2)]
+
+
+def test_versions_of_an_earlier_bronze_are_not_loaded(spark, workdir):
+    land = f"{workdir}/land"
+    deliver(land, "a.tsv", record("1", "10,00"))
+    load_bronze(spark, land, f"{workdir}/old", datetime(2025, 4, 1))
+    old = read_bronze(spark, f"{workdir}/old")
+    deliver(land, "b.tsv", record("2", "20,00"))
+    counts = [load_bronze(spark, land, f"{workdir}/new", datetime(2025, 4, day), earlier=old)["appended"] for day in (2, 3, 4)]
+    assert counts == [1, 0, 0]
+    assert [r["paid"] for r in read_bronze(spark, f"{workdir}/new").collect()] == ["20,00"]
+
+
+def test_files_of_both_layouts_load_in_parts(spark, workdir):
+    land, bronze = f"{workdir}/land", f"{workdir}/bronze"
+    deliver(land, "new.tsv", record("1", "10,00"), 'two\t"lines\nhere"', "\t".join("1234567"))
+    older = ["03/24", "Saúde", "Fundo", "100,00", "90,00", '"80,00"', "NULL"]
+    deliver(land, "old.tsv", "\t".join(older), record("2", "30,00"), header="\t".join(LAYOUT_A_FIELDS), at=1_700_000_000)
+    deliver(land, "empty.tsv")
+    counts = load_bronze(spark, land, bronze, datetime(2025, 4, 1), files_per_load=1)
+    assert counts == {"files": 3, "skipped_files": 0, "records": 5, "appended": 2, "rejected": 3}
+    rows = {r["source_file"]: r for r in read_bronze(spark, bronze).collect()}
+    assert tuple(rows["old.tsv"])[:10] == ("a", "03/24", None, "Saúde", "Fundo", "100,00", "90,00", "80,00", None, None)
+    assert tuple(rows["new.tsv"])[:4] == ("b", "03/25", "1", "Saúde")
+    # Lines are counted by records, so the one after a record of two lines is the fourth.
+    rejects = read_quarantine(spark, f"{bronze}_rejects", bronze).collect()
+    assert {(r["file_path"], r["line_no"], r["field_count"]) for r in rejects} == {("new.tsv", 3, 2), ("new.tsv", 4, 7), ("old.tsv", 3, 9)}
+
+
+def test_a_stream_loads_replaced_files_and_resumes(spark, workdir, monkeypatch):
+    land, bronze, checkpoint = f"{workdir}/land", f"{workdir}/bronze", f"{workdir}/checkpoint"
+    deliver(land, "a.tsv", record("1", "10,00"))
+    deliver(land, "b.tsv", record("2", "20,00"), "too\tfew", at=1_745_000_000)
+    loaded = bronze_stream.load_versions
+
+    def once(*args):
+        loaded(*args)
+        raise RuntimeError("stopped after the commit")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(bronze_stream, "load_versions", once)
+        with pytest.raises(StreamingQueryException):
+            bronze_stream.stream_bronze(spark, land, bronze, checkpoint)
+    assert [r["paid"] for r in read_bronze(spark, bronze).collect()] == ["10,00"]
+    assert bronze_stream.stream_bronze(spark, land, bronze, checkpoint) == 2
+    deliver(land, "a.tsv", record("1", "11,00"), at=1_750_000_000)
+    assert [bronze_stream.stream_bronze(spark, land, bronze, checkpoint) for _ in range(2)] == [1, 0]
+    assert sorted(r["paid"] for r in read_bronze(spark, bronze).collect()) == ["10,00", "11,00", "20,00"]
+    assert read_quarantine(spark, f"{bronze}_rejects", bronze).count() == 1
 
 
 def test_the_chain_loads_landed_files_first_and_keeps_its_runs(spark, workdir):
