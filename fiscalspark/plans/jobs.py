@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fiscalspark.operators import diagnostics, gold_reports, quality, reports, staging
 from fiscalspark.operators.upsert import detect_changes as label_changes
 from fiscalspark.plans import refresh
+from fiscalspark.plans.runs import RunLog, status_frame
 from fiscalspark.schemas import GOLD, GOLD_MEASURES, SILVER, SILVER_AMOUNTS, SILVER_KEY, conform
 from fiscalspark.session import new_work_dir
 from fiscalspark.sources import bronze as bronze_source
@@ -324,7 +325,7 @@ def silver_refresh(spark, data_dir, run_ts: datetime | None = None):
     root = new_work_dir(spark, "silver-refresh")
     out, status = refresh.refresh_silver(spark, bronze(spark, data_dir), silver(spark, data_dir), run_ts,
                                          f"{root}/silver", quarantine_path=f"{root}/quarantine/keys")
-    refresh.record_runs(spark, [status], root)
+    RunLog(spark, root, run_ts).record([status])
     return out
 
 
@@ -342,7 +343,7 @@ def gold_refresh(spark, data_dir, run_ts: datetime | None = None):
     run_ts = run_ts or scheduled_run(spark, data_dir)
     root = new_work_dir(spark, "gold-refresh")
     out, status = refresh.refresh_gold(spark, silver(spark, data_dir), gold(spark, data_dir), run_ts, f"{root}/gold")
-    refresh.record_runs(spark, [status], root)
+    RunLog(spark, root, run_ts).record([status])
     return out
 
 
@@ -374,7 +375,7 @@ def merge_summary(spark, data_dir, run_ts: datetime | None = None):
         _, statuses = _daily(spark, data_dir, run_ts)
     except refresh.RefreshFailed as failed:
         statuses = failed.statuses
-    return refresh.status_frame(spark, statuses)
+    return status_frame(spark, statuses)
 
 
 def ranking_from_bronze(spark, data_dir, run_ts: datetime | None = None):

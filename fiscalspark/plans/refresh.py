@@ -9,16 +9,16 @@ is rewritten only in the months that received an insert or an update
 reliable checkpoint, because the plan reads the very table it replaces.
 """
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fiscalspark.operators.reports import monthly_rollup
 from fiscalspark.operators.staging import classify_bronze, dedupe_staged_keys, split_staged, stage_silver
 from fiscalspark.operators.upsert import INSERT, UNCHANGED, UPDATE, apply_versions, split_result
+from fiscalspark.plans.runs import RunLog, StepStatus
 from fiscalspark.schemas import BRONZE_B, GOLD, GOLD_KEY, GOLD_MEASURES, SILVER, SILVER_AMOUNTS, SILVER_KEY, conform
 from fiscalspark.sources.bronze import load_bronze, read_bronze
 from fiscalspark.sources.tables import read_table, table_exists, write_table
@@ -28,36 +28,6 @@ GOLD_WRITTEN = GOLD_MEASURES + ("agency_count",)
 # Columns the Gold upsert compares by default: paid and committed totals only.
 GOLD_DEFAULT_COMPARE = ("total_paid", "total_committed")
 
-STATUS_SCHEMA = T.StructType([
-    T.StructField("step", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("run_ts", T.TimestampNTZType()), T.StructField("rows_read", T.LongType()),
-    T.StructField("rejected", T.LongType()), T.StructField("duplicates", T.LongType()),
-    T.StructField("inserted", T.LongType()), T.StructField("updated", T.LongType()),
-    T.StructField("unchanged", T.LongType()), T.StructField("started_at", T.TimestampNTZType()),
-    T.StructField("finished_at", T.TimestampNTZType()),
-])
-
-
-@dataclass
-class StepStatus:
-    step: str
-    run_ts: datetime
-    status: str = "SUCCESS"
-    rows_read: int | None = None
-    rejected: int | None = None
-    duplicates: int | None = None
-    inserted: int | None = None
-    updated: int | None = None
-    unchanged: int | None = None
-    started_at: datetime = field(default_factory=datetime.now)
-    finished_at: datetime | None = None
-    error: str | None = None
-
-    def row(self):
-        return (self.step, self.status, self.run_ts, self.rows_read, self.rejected, self.duplicates,
-                self.inserted, self.updated, self.unchanged, self.started_at, self.finished_at)
-
-
 class RefreshFailed(RuntimeError):
     """A refresh step failed; `statuses` holds the rows recorded so far."""
 
@@ -66,15 +36,6 @@ class RefreshFailed(RuntimeError):
         self.statuses = statuses
 
 
-def status_frame(spark: SparkSession, statuses) -> DataFrame:
-    return spark.createDataFrame([s.row() for s in statuses], STATUS_SCHEMA)
-
-
-def record_runs(spark: SparkSession, statuses, root: str) -> None:
-    """Add status rows to the table of runs below root."""
-    status_frame(spark, statuses).coalesce(1).write.mode("append").parquet(f"{root}/runs")
-
-
 def _change_counts(new_table: DataFrame, keys) -> dict:
     """Source keys inserted, updated and unchanged, from apply_versions'
     flagged output, in one aggregate."""
@@ -114,13 +75,22 @@ def silver_upsert_plan(staged: DataFrame, target: DataFrame, run_ts: datetime, n
     return new_table, labels, source
 
 
-def refresh_silver(spark: SparkSession, bronze: DataFrame, target: DataFrame, run_ts: datetime,
-                   silver_path: str, quarantine_path: str | None = None, null_safe: bool = False, absent=()):
+def in_months(table: DataFrame, months) -> DataFrame:
+    """The rows of some months; a table partitioned by month is read there only."""
+    return table.where(F.col("month").isin(months) if months else F.lit(False))
+
+
+def refresh_silver(spark: SparkSession, bronze: DataFrame, target: DataFrame | None, run_ts: datetime,
+                   silver_path: str, quarantine_path: str | None = None, null_safe: bool = False, absent=(),
+                   planned: Callable[[StepStatus], None] = lambda status: None):
     """Stage, deduplicate and upsert Bronze into Silver; write it; return
     (new Silver as read back, StepStatus).
 
-    The flagged change set is cached: the counts are taken from it before
-    anything is written, and the write reuses it.
+    Without a target, the table at silver_path is updated; only the months that
+    these Bronze rows name are read.  The flagged change set is cached: the
+    counts are taken from it and handed to `planned` before anything is
+    written, and the write reuses it.  Rejected rows replace those that an
+    earlier run quarantined for the same load.
     """
     status = StepStatus("silver", run_ts)
     # Bronze is parsed once; the change set, the counts and the quarantine reuse it.
@@ -128,6 +98,9 @@ def refresh_silver(spark: SparkSession, bronze: DataFrame, target: DataFrame, ru
     new_table = None
     try:
         staged, rejects = split_staged(classified)
+        status.months = [r["month"] for r in staged.select("month").distinct().collect()]  # months, however many rows
+        if target is None:
+            target = in_months(read_table(spark, silver_path, SILVER), status.months)
         new_table, _, _ = silver_upsert_plan(staged, target, run_ts, null_safe, absent)
         new_table = new_table.persist()
         read = classified.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_reject").isNotNull()).alias("r")
@@ -137,12 +110,13 @@ def refresh_silver(spark: SparkSession, bronze: DataFrame, target: DataFrame, ru
         staged_keys = counts[INSERT] + counts[UPDATE] + counts[UNCHANGED]
         status.duplicates = status.rows_read - status.rejected - staged_keys
         status.inserted, status.updated, status.unchanged = counts[INSERT], counts[UPDATE], counts[UNCHANGED]
+        planned(status)
         rows, changed = split_result(new_table)
         commit_table(spark, rows, changed, silver_path)
         # Only once the table is written, so that a failed run leaves no rejects behind.
         if quarantine_path and status.rejected:
-            (rejects.withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz"))
-             .write.mode("append").parquet(quarantine_path))
+            rejects = rejects.withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz")).withColumn("load", F.date_format("loaded_at", "yyyyMMdd'T'HHmmss"))
+            write_table(rejects.hint("rebalance", "load"), quarantine_path, partition_by=["load"], dynamic=True)
     finally:
         if new_table is not None:
             new_table.unpersist()
@@ -169,17 +143,25 @@ def gold_upsert_plan(silver: DataFrame, target: DataFrame, run_ts: datetime, com
 
 
 def refresh_gold(spark: SparkSession, silver: DataFrame, target: DataFrame, run_ts: datetime, gold_path: str,
-                 compare=GOLD_DEFAULT_COMPARE, null_safe: bool = False):
+                 compare=GOLD_DEFAULT_COMPARE, null_safe: bool = False, months=None,
+                 planned: Callable[[StepStatus], None] = lambda status: None):
     """Roll Silver up per month and ministry and upsert it into Gold; write
-    it; return (new Gold as read back, StepStatus)."""
+    it; return (new Gold as read back, StepStatus).
+
+    With `months`, only these are rolled up: all others are as an earlier
+    refresh left them, so it would find them unchanged again.
+    """
     status = StepStatus("gold", run_ts)
-    new_table = gold_flagged_plan(silver, target, run_ts, compare, null_safe).persist()
+    part, old = (silver, target) if months is None else (in_months(silver, months), in_months(target, months))
+    new_table = gold_flagged_plan(part, old, run_ts, compare, null_safe).persist()
     try:
         counts = _change_counts(new_table, GOLD_KEY)
-        stats = silver.agg(F.count(F.lit(1)).alias("n"),
+        stats = silver.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("month", "ministry").alias("pairs"),
                            F.count_if(F.col("month").isNull() | F.col("ministry").isNull()).alias("r")).collect()[0]
         status.rows_read, status.rejected, status.duplicates = int(stats["n"]), int(stats["r"]), 0
-        status.inserted, status.updated, status.unchanged = counts[INSERT], counts[UPDATE], counts[UNCHANGED]
+        status.inserted, status.updated = counts[INSERT], counts[UPDATE]
+        status.unchanged = int(stats["pairs"]) - status.inserted - status.updated
+        planned(status)
         rows, changed = split_result(new_table)
         commit_table(spark, rows, changed, gold_path)
     finally:
@@ -188,45 +170,79 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, target: DataFrame, run_
     return read_table(spark, gold_path, GOLD), status
 
 
-def run_chain(spark: SparkSession, bronze: DataFrame, silver: DataFrame, gold: DataFrame, run_ts: datetime,
-              root: str, landing: str | None = None, bronze_path: str | None = None,
-              gold_compare=GOLD_DEFAULT_COMPARE):
+def refresh_tables(spark: SparkSession, loads: DataFrame, silver: DataFrame, gold: DataFrame, run_ts: datetime, root: str,
+                   log: RunLog, statuses: list, gold_compare=GOLD_DEFAULT_COMPARE) -> DataFrame:
+    """Upsert Bronze loads into the Silver table under root, then Silver into
+    Gold, and note both steps in `statuses`.  Returns the new Gold.
+
+    Until a run under root has finished, the tables start from silver and gold.
+    From then on only the months that the loads name are read and written.
+    """
+    first = not log.has_finished_runs()
+    statuses.append(StepStatus("silver", run_ts))
+    new_silver, statuses[-1] = refresh_silver(spark, loads, silver if first else None, run_ts, f"{root}/silver",
+                                              quarantine_path=f"{root}/quarantine/keys", planned=log.plan)
+    months = None if first else statuses[-1].months
+    statuses.append(StepStatus("gold", run_ts))
+    target = gold if first else read_table(spark, f"{root}/gold", GOLD)
+    new_gold, statuses[-1] = refresh_gold(spark, new_silver, target, run_ts, f"{root}/gold", compare=gold_compare, months=months, planned=log.plan)
+    return new_gold
+
+
+def recorded(log: RunLog, statuses: list, work: Callable[[], DataFrame], step: str = "silver") -> DataFrame:
+    """Do the work of a run and keep its statuses in the table of runs.  When
+    it fails, its last step has status ERROR and RefreshFailed is raised."""
+    try:
+        result = work()
+    except Exception as exc:
+        if not statuses:
+            statuses.append(StepStatus(step, log.run_ts))
+        statuses[-1].status, statuses[-1].error, statuses[-1].finished_at = "ERROR", str(exc), datetime.now()
+        log.record(statuses)
+        raise RefreshFailed(f"refresh stopped at step {statuses[-1].step}: {exc}", statuses) from exc
+    log.record(statuses)
+    return result
+
+
+def run_chain(spark: SparkSession, bronze: DataFrame | None, silver: DataFrame, gold: DataFrame, run_ts: datetime,
+              root: str, landing: str | None = None, bronze_path: str | None = None, gold_compare=GOLD_DEFAULT_COMPARE):
     """The daily chain under `root`: optionally load newly landed files into
     Bronze, then Silver, then Gold, stopping at the first failure.
 
+    bronze is a Bronze kept elsewhere, or None; landed files are added to the
+    one at bronze_path.  The first run under root starts from silver and gold.
+    Later runs go on from the tables under root and parse Bronze only from the
+    oldest load on that no finished run has applied.
+
     Returns (new Gold, statuses).  A failed step adds an ERROR status and
-    raises RefreshFailed; later steps write nothing.  Either way the statuses
-    are kept in the table of runs below root.
+    raises RefreshFailed; later steps write nothing.  Repeating a finished run
+    without new loads changes nothing and adds no status.
     """
-    statuses = []
-    step = "bronze"
-    try:
+    log, statuses = RunLog(spark, root, run_ts), []
+
+    def work() -> DataFrame:
+        rows = bronze
         if landing is not None:
             st = StepStatus("bronze", run_ts)
             statuses.append(st)
             loaded = load_bronze(spark, landing, bronze_path, run_ts, f"{root}/quarantine/records", earlier=bronze)
             st.rows_read, st.rejected = loaded["records"], loaded["rejected"]
             st.inserted, st.unchanged, st.updated, st.duplicates = loaded["appended"], loaded["skipped_files"], 0, 0
+            log.plan(st)
             st.finished_at = datetime.now()
-            loaded = conform(read_bronze(spark, bronze_path).where("layout = 'b'"), BRONZE_B)
-            bronze = loaded if bronze is None else bronze.unionByName(loaded)
-        step = "silver"
-        new_silver, st = refresh_silver(spark, bronze, silver, run_ts, f"{root}/silver",
-                                        quarantine_path=f"{root}/quarantine/keys")
-        statuses.append(st)
-        step = "gold"
-        new_gold, st = refresh_gold(spark, new_silver, gold, run_ts, f"{root}/gold", compare=gold_compare)
-        statuses.append(st)
-    except Exception as exc:
-        if not statuses or statuses[-1].step != step:
-            statuses.append(StepStatus(step, run_ts))
-        statuses[-1].status = "ERROR"
-        statuses[-1].error = str(exc)
-        statuses[-1].finished_at = datetime.now()
-        record_runs(spark, statuses, root)
-        raise RefreshFailed(f"refresh stopped at step {step}: {exc}", statuses) from exc
-    record_runs(spark, statuses, root)
-    return new_gold, statuses
+            landed = conform(read_bronze(spark, bronze_path).where("layout = 'b'"), BRONZE_B)
+            rows = landed if bronze is None else conform(bronze, BRONZE_B).unionByName(landed)
+        new = log.new_loads(rows)
+        if not new and log.is_finished():
+            statuses[:] = log.statuses()
+            return read_table(spark, f"{root}/gold", GOLD)
+        if log.has_finished_runs():
+            rows = rows.where(F.col("loaded_at") >= F.lit(min(new)).cast("timestamp_ntz") if new else F.lit(False))
+        new_gold = refresh_tables(spark, rows, silver, gold, run_ts, root, log, statuses, gold_compare)
+        log.apply(new)
+        return new_gold
+
+    return recorded(log, statuses, work, "silver" if landing is None else "bronze"), statuses
 
 
 def replay_plan(bronze: DataFrame, target: DataFrame, null_safe: bool = False) -> DataFrame:
