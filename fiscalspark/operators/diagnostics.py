@@ -1,9 +1,12 @@
 """Diagnostics the upserts do not surface: repeated loads, restated months,
-renamed agencies, duplicate Silver keys and Gold drift."""
+renamed agencies, duplicate Silver keys, Gold drift, the balance of every load
+and inflated amounts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fiscalspark.functions import as_decimal
+from fiscalspark.operators.staging import classify_bronze, dedupe_staged_keys, split_staged
 from fiscalspark.schemas import GOLD_MEASURES, SILVER_AMOUNTS
 
 
@@ -68,3 +71,44 @@ def gold_drift(rollup: DataFrame, gold: DataFrame) -> DataFrame:
               .when(F.col("_r").isNull(), F.lit("missing_in_silver"))
               .when(~same, F.lit("different")))
     return j.select("month", "ministry", status.alias("status")).where(F.col("status").isNotNull())
+
+
+def control_totals(bronze: DataFrame) -> DataFrame:
+    """Per delivered file and load: how many rows, and how much paid money, are
+    current in their key, superseded by another row, or rejected.  The three
+    fates add up to what was read.  Current rows are counted where they are
+    kept, so only the deduplication moves rows."""
+    file = ["source_file", "loaded_at"]
+    rows = classify_bronze(bronze)
+    total = lambda c: F.coalesce(as_decimal(F.sum(c)), as_decimal(F.lit(0)))
+    rejected = F.col("_reject").isNotNull()
+    read = rows.groupBy(*file).agg(F.count("*").alias("rows_read"), F.count_if(rejected).alias("rows_rejected"), total("paid").alias("paid_read"),
+                                   total(F.when(rejected, F.col("paid"))).alias("paid_rejected"))
+    current = dedupe_staged_keys(split_staged(rows)[0]).groupBy(*file).agg(F.count("*").alias("_rows"), total("paid").alias("_paid"))
+    both = read.join(current.toDF("_file", "_load", "_rows", "_paid"), F.col("source_file").eqNullSafe(F.col("_file")) & (F.col("loaded_at") == F.col("_load")), "left")
+    both = both.withColumn("rows_current", F.coalesce("_rows", F.lit(0))).withColumn("paid_current", F.coalesce("_paid", as_decimal(F.lit(0))))
+    return both.select(*file, "rows_read", "rows_current", (F.col("rows_read") - F.col("rows_current") - F.col("rows_rejected")).alias("rows_superseded"),
+                       "rows_rejected", "paid_read", "paid_current",
+                       as_decimal(F.col("paid_read") - F.col("paid_current") - F.col("paid_rejected")).alias("paid_superseded"), "paid_rejected")
+
+
+def inflated_amounts(kept: DataFrame, measures=("committed", "settled", "paid"), factor: int = 10, min_amounts: int = 6) -> DataFrame:
+    """Amounts at least `factor` times the agency's usual level, as when a
+    decimal point was read as a thousands separator.
+
+    kept has one row per agency and month.  The usual level is the exact median
+    of the absolute amounts of that agency and measure, where it is above zero
+    and rests on at least min_amounts of them.
+    """
+    amounts = kept.where(F.col("agency_code") != "").select(
+        "agency_code", "month", "source_file", "loaded_at",
+        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("amount")) for m in measures])).alias("_m"))
+    amounts = amounts.select("agency_code", "month", "source_file", "loaded_at", "_m.*").where(F.col("amount").isNotNull())
+    size = F.abs("amount")
+    # An agency has at most one amount per month, so the list stays short.
+    ordered = F.sort_array(F.collect_list(size).over(Window.partitionBy("agency_code", "measure")))
+    n = F.size("_all")
+    twice = F.col("_all")[F.floor((n - 1) / 2).cast("int")] + F.col("_all")[F.floor(n / 2).cast("int")]
+    found = amounts.withColumn("_all", ordered).where(n >= min_amounts).withColumn("_twice", twice)
+    return found.where((F.col("_twice") > 0) & (2 * size >= factor * F.col("_twice"))).select(
+        "agency_code", "month", "measure", "amount", (F.col("_twice").cast("double") / 2).alias("usual"), "source_file", "loaded_at")

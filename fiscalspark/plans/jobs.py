@@ -11,20 +11,25 @@ newest Bronze delivery, so every job over the same snapshot shares one clock.
 """
 
 from datetime import date, datetime, time, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalspark.operators import diagnostics, gold_reports, quality, reports, staging
+from fiscalspark.operators import diagnostics, gold_reports, history, pace, quality, reports, staging
 from fiscalspark.operators.upsert import detect_changes as label_changes
 from fiscalspark.plans import refresh
 from fiscalspark.plans.runs import RunLog, status_frame
+from fiscalspark.plans.withdrawal import withdraw
 from fiscalspark.schemas import GOLD, GOLD_MEASURES, SILVER, SILVER_AMOUNTS, SILVER_KEY, conform
 from fiscalspark.session import new_work_dir
 from fiscalspark.sources import bronze as bronze_source
 from fiscalspark.sources import delimited, landing
-from fiscalspark.sources.tables import publish
+from fiscalspark.sources.tables import publish, read_table, write_table
+from fiscalspark.sources.views import publish_view
 
+# The Gold reports as Spark SQL, to be published as views.
+VIEWS_DIR = Path(__file__).resolve().parent / "views"
 SCHEDULE_HOUR = 2
 
 
@@ -184,6 +189,21 @@ def critical_alerts(spark, data_dir):
     return reports.critical_alerts(silver(spark, data_dir))
 
 
+def year_to_date_execution(spark, data_dir):
+    """Share of the year's commitments paid by each month, next to the year before."""
+    return pace.year_to_date_execution(silver(spark, data_dir))
+
+
+def year_end_projection(spark, data_dir, as_of: date | None = None):
+    """Committed and paid by the year's end, from each ministry's pace in earlier years."""
+    return pace.year_end_projection(silver(spark, data_dir), as_of or scheduled_run(spark, data_dir).date())
+
+
+def comparable_series(spark, data_dir):
+    """Monthly totals as if agencies had always belonged to their current ministry."""
+    return pace.comparable_series(silver(spark, data_dir), staging.stage_silver(bronze(spark, data_dir)))
+
+
 # Reports over Gold.
 
 def monthly_ranking(spark, data_dir):
@@ -300,6 +320,16 @@ def agency_renames(spark, data_dir):
     return diagnostics.agency_renames(staging.stage_silver(bronze(spark, data_dir)))
 
 
+def control_totals(spark, data_dir):
+    """Per file and load: rows and paid money that are current, superseded or rejected."""
+    return diagnostics.control_totals(bronze(spark, data_dir))
+
+
+def inflated_amounts(spark, data_dir):
+    """Amounts far above their agency's usual level."""
+    return diagnostics.inflated_amounts(dedupe_staged_keys(spark, data_dir))
+
+
 def gold_drift(spark, data_dir):
     """Gold rows missing, orphaned or stale against a full rollup of Silver."""
     return diagnostics.gold_drift(reports.monthly_rollup(silver(spark, data_dir)), gold(spark, data_dir))
@@ -392,6 +422,27 @@ def rebuild_silver_from_bronze(spark, data_dir):
     return conform(spark.read.parquet(path), SILVER)
 
 
+def silver_history(spark, data_dir):
+    """Every version of each agency-month, with the time span in which it was current."""
+    return refresh.silver_history(bronze(spark, data_dir))
+
+
+def restatement_triangle(spark, data_dir, until: datetime | None = None):
+    """Monthly totals per ministry as they stood at each age of the month."""
+    return history.restatement_triangle(silver_history(spark, data_dir), until or scheduled_run(spark, data_dir))
+
+
+def withdraw_file(spark, data_dir, file_path: str | None = None, run_ts: datetime | None = None):
+    """Silver without a file, by default the last by name; Bronze, Silver and Gold are written."""
+    b = bronze(spark, data_dir)
+    file_path = file_path or b.agg(F.max("file_path")).first()[0]
+    current = rebuild_silver_from_bronze(spark, data_dir)
+    run_ts, root = run_ts or scheduled_run(spark, data_dir), new_work_dir(spark, "withdraw")
+    rolled_up, _ = refresh.refresh_gold(spark, current, spark.createDataFrame([], GOLD), run_ts, f"{root}/gold-before")
+    new_silver, _ = withdraw(spark, b, current, rolled_up, file_path, run_ts, root)
+    return new_silver
+
+
 def replay_check(spark, data_dir, run_ts: datetime | None = None):
     """Run the Silver refresh twice; the second run must change nothing."""
     run_ts = run_ts or scheduled_run(spark, data_dir)
@@ -432,3 +483,17 @@ def publish_reports(spark, data_dir, mode: str = "table"):
         seen = publish(df, name, mode=mode, root=root)
         rows.append((name, seen.count()))
     return spark.createDataFrame(rows, "report string, row_count bigint")
+
+
+def publish_gold_views(spark, data_dir, run_ts: datetime | None = None):
+    """Publish the four Gold reports as views, refresh Gold, and count what the views show before and after."""
+    root = new_work_dir(spark, "views")
+    path = f"{root}/gold"
+    write_table(gold(spark, data_dir), path, partition_by=["month"])
+    names = sorted(p.stem for p in VIEWS_DIR.glob("*.sql"))
+    for name in names:
+        publish_view(spark, root, name, (VIEWS_DIR / f"{name}.sql").read_text(), gold=path)
+    before = {name: spark.table(name).count() for name in names}
+    refresh.refresh_gold(spark, silver(spark, data_dir), read_table(spark, path, GOLD), run_ts or scheduled_run(spark, data_dir), path)
+    return spark.createDataFrame([(name, before[name], spark.table(name).count()) for name in names],
+                                 "report string, rows_before bigint, rows_after bigint")

@@ -15,13 +15,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fiscalspark.operators.history import version_spans
 from fiscalspark.operators.reports import monthly_rollup
 from fiscalspark.operators.staging import classify_bronze, dedupe_staged_keys, split_staged, stage_silver
 from fiscalspark.operators.upsert import INSERT, UNCHANGED, UPDATE, apply_versions, split_result
 from fiscalspark.plans.runs import RunLog, StepStatus
 from fiscalspark.schemas import BRONZE_B, GOLD, GOLD_KEY, GOLD_MEASURES, SILVER, SILVER_AMOUNTS, SILVER_KEY, conform
 from fiscalspark.sources.bronze import load_bronze, read_bronze
-from fiscalspark.sources.tables import read_table, table_exists, write_table
+from fiscalspark.sources.tables import read_layer, read_table, table_exists, write_table
 
 SILVER_WRITTEN = ("ministry", "agency") + SILVER_AMOUNTS + ("source_file",)
 GOLD_WRITTEN = GOLD_MEASURES + ("agency_count",)
@@ -184,7 +185,7 @@ def refresh_tables(spark: SparkSession, loads: DataFrame, silver: DataFrame, gol
                                               quarantine_path=f"{root}/quarantine/keys", planned=log.plan)
     months = None if first else statuses[-1].months
     statuses.append(StepStatus("gold", run_ts))
-    target = gold if first else read_table(spark, f"{root}/gold", GOLD)
+    target = gold if first else read_layer(spark, root, "gold")
     new_gold, statuses[-1] = refresh_gold(spark, new_silver, target, run_ts, f"{root}/gold", compare=gold_compare, months=months, planned=log.plan)
     return new_gold
 
@@ -235,7 +236,7 @@ def run_chain(spark: SparkSession, bronze: DataFrame | None, silver: DataFrame,
         new = log.new_loads(rows)
         if not new and log.is_finished():
             statuses[:] = log.statuses()
-            return read_table(spark, f"{root}/gold", GOLD)
+            return read_layer(spark, root, "gold")
         if log.has_finished_runs():
             rows = rows.where(F.col("loaded_at") >= F.lit(min(new)).cast("timestamp_ntz") if new else F.lit(False))
         new_gold = refresh_tables(spark, rows, silver, gold, run_ts, root, log, statuses, gold_compare)
@@ -245,19 +246,32 @@ def run_chain(spark: SparkSession, bronze: DataFrame | None, silver: DataFrame,
     return recorded(log, statuses, work, "silver" if landing is None else "bronze"), statuses
 
 
-def replay_plan(bronze: DataFrame, target: DataFrame, null_safe: bool = False) -> DataFrame:
+def load_versions_of_keys(bronze: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """One staged row per agency, month and load; with keys, of these agency-months only."""
+    staged = stage_silver(bronze)
+    if keys is not None:
+        staged = staged.join(keys, list(SILVER_KEY), "left_semi")
+    return dedupe_staged_keys(staged, keys=SILVER_KEY + ("loaded_at",))
+
+
+def replay_plan(bronze: DataFrame, target: DataFrame, null_safe: bool = False, keys: DataFrame | None = None) -> DataFrame:
     """Silver after applying every Bronze load, in loaded_at order, as its own
     refresh stamped with that loaded_at.  One declarative pass; see
-    fiscalspark.operators.upsert."""
-    staged = stage_silver(bronze)
-    per_load = dedupe_staged_keys(staged, keys=SILVER_KEY + ("loaded_at",))
-    versions = per_load.withColumn("_run_ts", F.col("loaded_at"))
+    fiscalspark.operators.upsert.  With keys, only these are applied."""
+    versions = load_versions_of_keys(bronze, keys).withColumn("_run_ts", F.col("loaded_at"))
     new_table, _ = apply_versions(conform(target, SILVER), versions, SILVER_KEY, SILVER_AMOUNTS, SILVER_WRITTEN,
                                   "loaded_at", "_run_ts", null_safe=null_safe)
     rows, _ = split_result(new_table)
     return rows
 
 
+def silver_history(bronze: DataFrame) -> DataFrame:
+    """Every version that replaying the Bronze loads gives each agency-month in
+    Silver, with the span in which it was current."""
+    spans = version_spans(load_versions_of_keys(bronze), SILVER_KEY, SILVER_AMOUNTS, "loaded_at")
+    return spans.select(*SILVER_KEY, "version", "ministry", "agency", *SILVER_AMOUNTS, "source_file", "valid_from", "valid_to")
+
+
 def empty_silver(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], SILVER)
 
