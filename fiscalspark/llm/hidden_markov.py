@@ -1,9 +1,9 @@
 """A hidden Markov language model: exact log-likelihoods of whole texts.
 
-Frequent words are symbols of their own, all others fall into classes by their
-last letters, and within a class a word is as likely as its share of the class.
-Baum-Welch counts are summed over all training text in every pass.  The passes
-start from a model of a small sample.
+All words but the rarest are symbols with emissions of their own; the others fall
+into classes by their last letters, and within a class a word is as likely as its
+share of the class.  Baum-Welch counts are summed over all training text in every
+pass.  The passes start from a model of some whole texts, chosen by hash.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ END = np.int64(0)
 FORMS = 64
 #: Tokens in one stretch of the training text; stretches are worked on side by side.
 STRETCH = 64
+#: How many occurrences the states of a word's form are worth.
+SHARED = 3
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,52 +59,69 @@ class Model:
         emits = frequency[:, None] * draw.uniform(0.5, 1.5, (len(frequency), states))
         return cls(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emits / emits.sum(axis=0))
 
-    def counts(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Expected moves (with the starts as an extra first row) and emissions in a run of texts.
+    def counts(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected moves (with the starts as an extra first row), the symbols found and their emissions.
 
-        The stretches begin in the states' usual shares, but after an end a new text starts.
+        The first symbol only tells what the others follow: an end, where a text starts.  Stretches are worked
+        on side by side.  Each begins in the states' usual shares with the last symbol of the one before, so
+        that every move is counted once.
         """
-        n, states = -(-len(symbols) // STRETCH), len(self.start)
-        rows = np.zeros(n * STRETCH, np.int64)
-        rows[: len(symbols)] = symbols
-        rows = rows.reshape(n, STRETCH).T
-        likely = self.emits[rows]
-        ended = (rows == END)[:, :, None]
-        usual = np.linalg.matrix_power(self.moves, 64)[0]
-        forward, before = np.empty((STRETCH, n, states)), np.broadcast_to(usual, (n, states))
+        states = len(self.start)
+        n = -(-(len(symbols) - 1) // (STRETCH - 1))
+        at = np.arange(n) * (STRETCH - 1) + np.arange(STRETCH)[:, None]
+        live = at < len(symbols)
+        rows = symbols[np.minimum(at, len(symbols) - 1)]
+        likely, ended = self.emits[rows], rows == END
+        forward, before = np.empty((STRETCH, n, states)), np.broadcast_to(np.linalg.matrix_power(self.moves, 64)[0], (n, states))
         for t in range(STRETCH):
             now = before * likely[t]
             forward[t] = now = now / now.sum(axis=1, keepdims=True)
-            before = np.where(ended[t], self.start, now @ self.moves)
-        moves, emits = np.zeros((states + 1, states)), np.zeros_like(self.emits)
-        later = np.ones((n, states))
+            before = np.where(ended[t, :, None], self.start, now @ self.moves)
+        moves, later = np.zeros((states + 1, states)), np.ones((n, states))
         share = np.empty_like(forward)
-        for t in range(STRETCH - 1, -1, -1):
+        for t in range(STRETCH - 1, 0, -1):
             own = forward[t] * later
             share[t] = own / own.sum(axis=1, keepdims=True)
-            if t:
-                ahead = likely[t] * later
-                done = ended[t - 1][:, 0]
-                moves[0] += share[t][done].sum(axis=0)
-                back = ahead @ self.moves.T
-                scale = (forward[t - 1] * back).sum(axis=1, keepdims=True)
-                moves[1:] += self.moves * (np.where(done[:, None], 0, forward[t - 1] / scale).T @ ahead)
-                later = np.where(done[:, None], 1.0, back / back.sum(axis=1, keepdims=True))
-        flat, share = rows.T.ravel()[: len(symbols)], share.transpose(1, 0, 2).reshape(-1, states)[: len(symbols)]
-        for s in range(states):
-            emits[:, s] = np.bincount(flat, share[:, s], minlength=len(emits))
+            first, inner = live[t] & ended[t - 1], live[t] & ~ended[t - 1]
+            moves[0] += share[t][first].sum(axis=0)
+            ahead = likely[t] * later
+            back = ahead @ self.moves.T
+            scale = (forward[t - 1] * back).sum(axis=1, keepdims=True)
+            moves[1:] += self.moves * (np.where(inner[:, None], forward[t - 1] / scale, 0).T @ ahead)
+            later = np.where(inner[:, None], back / back.sum(axis=1, keepdims=True), 1.0)
+        used, place = np.unique(rows[1:][live[1:]], return_inverse=True)
+        share = share[1:][live[1:]]
+        return moves, used, np.column_stack([np.bincount(place, share[:, s], len(used)) for s in range(states)])
+
+    def total_counts(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Expected moves and emissions in whole texts one after another."""
+        moves, emits = np.zeros((len(self.start) + 1, len(self.start))), np.zeros_like(self.emits)
+        texts = np.append(END, texts)
+        for i in range(1, len(texts), 1 << 17):
+            m, used, e = self.counts(texts[i - 1: i + (1 << 17)])
+            moves += m
+            emits[used] += e
         return moves, emits
 
-    def updated(self, moves: np.ndarray, emits: np.ndarray, frequency: np.ndarray) -> Model:
-        """A little of the plain frequencies is mixed in, so that every symbol stays possible."""
-        emits, moves = emits + frequency[:, None], moves + 0.1
+    def updated(self, moves: np.ndarray, emits: np.ndarray, prior: np.ndarray, forms: np.ndarray) -> Model:
+        """The model that these expected counts make likeliest, kept from fitting rare symbols too closely.
+
+        prior is added to each symbol's count.  A symbol's states are mixed with those of its form, as if it
+        had been seen SHARED more times.
+        """
+        alike = np.zeros((forms.max() + 1, emits.shape[1]))
+        np.add.at(alike, forms, emits + prior[:, None])
+        alike /= alike.sum(axis=1, keepdims=True)
+        total = emits.sum(axis=1)
+        emits = (emits + SHARED * alike[forms]) * ((total + prior) / (total + SHARED))[:, None]
+        moves = moves + 0.1
         return Model(moves[0] / moves[0].sum(), moves[1:] / moves[1:].sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
     def log10(self, texts: list[np.ndarray]) -> np.ndarray:
         """The likelihood of each sequence of symbols by the scaled forward recursion, all texts side by side."""
         size = np.array([len(t) for t in texts])
         order = np.argsort(-size, kind="stable")
-        size, flat = size[order], np.concatenate([texts[i] for i in order]) if texts else np.zeros(0, np.uint16)
+        size, flat = size[order], np.concatenate([texts[i] for i in order]) if texts else np.zeros(0, np.uint32)
         first = np.cumsum(size) - size
         total, before = np.zeros(len(texts)), np.broadcast_to(self.start, (len(texts), len(self.start)))
         live = np.searchsorted(-size, -np.arange(size.max(initial=0)), "left")  # how many texts are longer than t
@@ -116,14 +135,14 @@ class Model:
         return result
 
 
-def scored(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text", states: int = 10, symbols: int = 4096,
-           passes: int = 3, head: int = 1 << 20, sample: int = 300) -> DataFrame:
+def scored(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text", states: int = 10, passes: int = 3,
+           head: int = 1 << 20, sample: int = 300) -> DataFrame:
     """Per row of docs: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
     The model learns from rows for which held_out is false.  Scores are log10 probabilities of the text
     and its end: base_score by word frequencies with 0.5 added, score by the hidden Markov model.  Null
-    texts are empty.  head bounds the words sent to every task: those that make up at least 1/head of the
-    training text.  sample is the number of texts that the first guess is fitted to.
+    texts are empty.  head bounds the words with emissions of their own, which are sent to every task: those that
+    make up at least 1/head of the training text.  The first guess is fitted to sample whole texts.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -131,16 +150,15 @@ def scored(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str
     by_form = {r["form"]: (r["n"], r["v"]) for r in counts.groupBy("form").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
     train, kinds = sum(n for n, _ in by_form.values()), sum(v for _, v in by_form.values())
     common = counts.filter((F.col("n") >= max(1, train / head)) & (F.col("word") != 0)).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
-    # Symbols: the end, the most frequent words, then one for each class with all its other words.
-    own = common[:symbols]
+    # Symbols: the end, these words, then one for each class with all its other words.
     rest = np.array([by_form.get(f, (0, 0)) for f in range(FORMS)], float)
-    np.subtract.at(rest, own["form"].to_numpy(int), np.column_stack([own["n"], np.ones(len(own))]))
-    frequency = np.concatenate([[by_form.get(-1, (0, 0))[0]], own["n"], rest[:, 0]]) + 0.5
+    np.subtract.at(rest, common["form"].to_numpy(int), np.column_stack([common["n"], np.ones(len(common))]))
+    frequency = np.concatenate([[by_form.get(-1, (0, 0))[0]], common["n"], rest[:, 0]]) + 0.5
     frequency /= frequency.sum()
-    symbol = np.full(len(common), -1)
-    symbol[: len(own)] = np.arange(1, len(own) + 1)
+    forms = np.concatenate([[FORMS], common["form"].to_numpy(int), np.arange(FORMS)])
+    symbol = np.arange(1, len(common) + 1)
     order = np.argsort(common["word"].to_numpy())
-    table = spark.sparkContext.broadcast((common["word"].to_numpy()[order], symbol[order], common["n"].to_numpy(float)[order], len(own)))
+    table = spark.sparkContext.broadcast((common["word"].to_numpy()[order], symbol[order], common["n"].to_numpy(float)[order], len(common)))
     ends = float(by_form.get(-1, (0, 0))[0])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,10 +177,10 @@ def scored(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str
             tail = ~known & (tokens != END)
             cuts = np.concatenate([[0], np.cumsum(tail)])[at]
             known = np.concatenate([[0], np.cumsum(known)])
-            codes = found.astype("<u2").tobytes()
+            codes = found.astype("<u4").tobytes()
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:2], pa.array(np.diff(at)), pa.array(np.diff(known[at])), pa.array(np.diff(logs[at])), pa.array(np.diff(single[at])),
-                 pa.array([codes[2 * a: 2 * b] for a, b in zip(at, at[1:])], pa.binary()),
+                 pa.array([codes[4 * a: 4 * b] for a, b in zip(at, at[1:])], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(tokens[tail]))],
                 names=["doc_id", "held_out", "n_tokens", "n_head", "head_log", "class_log", "symbols", "tail"])
 
@@ -172,11 +190,12 @@ def scored(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str
 
     learn = texts.filter("not held_out").select("symbols")
     model = Model.guess(frequency, states)
-    first = [np.frombuffer(r["symbols"], "<u2")[:5000] for r in learn.limit(sample).collect()]
-    for _ in range(25 if first else 0):
-        model = model.updated(*model.counts(np.concatenate(first)), frequency * 100)
-    for _ in range(passes if first else 0):
-        model = model.updated(*_all_counts(learn, model), frequency * 100)
+    some = texts.filter("not held_out").orderBy(F.xxhash64("doc_id", "row")).limit(sample).select("symbols").collect()
+    first = np.concatenate([np.frombuffer(r["symbols"], "<u4") for r in some]) if some else []
+    for _ in range(25 if some else 0):
+        model = model.updated(*model.total_counts(first), frequency * 100, forms)
+    for _ in range(passes if some else 0):
+        model = model.updated(*_all_counts(learn, model), np.full(len(frequency), 0.5), forms)
 
     # Rare words are looked up by a join; together they are less than the common ones.
     tail = texts.select("row", F.explode("tail").alias("word")).join(counts.select("word", "n"), "word", "left")
@@ -186,7 +205,7 @@ def scored(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str
     def likelihoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = len(frequency) - FORMS
         for batch in batches:
-            codes = [np.frombuffer(x.as_py(), "<u2") for x in batch.column("symbols")]
+            codes = [np.frombuffer(x.as_py(), "<u4") for x in batch.column("symbols")]
             extra = [within[c[c >= offset] - offset].sum() for c in codes]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(model.log10(codes) - np.array(extra))], names=[*batch.schema.names[:-1], "log"])
 
@@ -206,11 +225,9 @@ def _all_counts(learn: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray]
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moves, emits = np.zeros((states + 1, states)), np.zeros_like(model.emits)
         for batch in batches:
-            flat = np.frombuffer(b"".join(x.as_py() for x in batch.column(0)), "<u2")
-            for at in range(0, len(flat), 1 << 17):
-                m, e = model.counts(flat[at: at + (1 << 17)])
-                moves += m
-                emits += e
+            m, e = model.total_counts(np.frombuffer(b"".join(x.as_py() for x in batch.column(0)), "<u4"))
+            moves += m
+            emits += e
         both = np.concatenate([moves, emits])
         used = np.flatnonzero(both.sum(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(both[used, s]) for s in range(states))], names=["line", *(f"s{s}" for s in range(states))])

@@ -141,8 +141,12 @@ def unit(idf: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return weights / np.sqrt(weights @ weights)
 
 
-def _telling_terms(examples: DataFrame, min_examples: int, min_ratio: float, max_terms: int) -> np.ndarray:
-    """Terms much more frequent in examples with label 1, the most telling max_terms of them."""
+def _telling_terms(examples: DataFrame, min_gain: float, min_ratio: float, max_terms: int) -> np.ndarray:
+    """Terms much more frequent in examples with label 1, the most telling max_terms of them.
+
+    A term's gain is the logarithm of how much likelier its examples are if it is telling than if it isn't, so
+    the fewer examples have a term, the rarer it must be in the others.
+    """
     def counted(batches: Iterator[pa.RecordBatch], known: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 0):
             hashes, owner = _terms(batch.column(0))
@@ -159,7 +163,7 @@ def _telling_terms(examples: DataFrame, min_examples: int, min_ratio: float, max
     examples = examples.dropDuplicates(["text"])
     ones, others = examples.filter("label = 1").select("text"), examples.filter("label = 0").select("text")
     n1, n0 = ones.count(), others.count()
-    seen = ones.mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_examples).toArrow().to_pandas()
+    seen = ones.mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     known = np.sort(seen["term"].to_numpy(np.int64).view(np.uint64))
     rest = others.mapInArrow(lambda b: counted(b, known), "term long, n long").groupBy("term").agg(F.sum("n").alias("m")).toArrow().to_pandas()
     both = seen.merge(rest, "left", on="term").fillna({"m": 0})
@@ -167,11 +171,11 @@ def _telling_terms(examples: DataFrame, min_examples: int, min_ratio: float, max
     ratio = (a + 0.5) / (n1 + 1) / ((b + 0.5) / (n0 + 1))
     gain = a * np.log(ratio)
     best = np.argsort(-gain, kind="stable")[:max_terms]
-    return both["term"].to_numpy(np.int64).view(np.uint64)[best[ratio[best] >= min_ratio]]
+    return both["term"].to_numpy(np.int64).view(np.uint64)[best[(ratio[best] >= min_ratio) & (gain[best] >= min_gain)]]
 
 
 def fit_index(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
-              max_examples: int = 20_000, max_terms: int = 2_000, min_examples: int = 8, min_ratio: float = 8.0,
+              max_examples: int = 20_000, max_terms: int = 10_000, min_gain: float = 8.0, min_ratio: float = 8.0,
               neighbours: int = 15) -> ExampleIndex:
     """An index of labelled documents.
 
@@ -182,7 +186,7 @@ def fit_index(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text:
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(max_examples)
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     examples = texts.join(F.broadcast(chosen), "id").select("text", "label").persist()  # bounded by max_examples
-    vocabulary = Vocabulary(_telling_terms(examples, min_examples, min_ratio, max_terms))
+    vocabulary = Vocabulary(_telling_terms(examples, min_gain, min_ratio, max_terms))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(len(vocabulary.terms), np.int64), 0

@@ -1,7 +1,7 @@
 """Write web pages to WARC archives and read archives back in parallel.
 
-Archives are read as text that is split at every version line, so large files
-are shared out, and a version line inside a payload splits it too.  Each task
+Archives are read as text that is split at every mark of a version line, so large
+files are shared out, and a mark inside a payload splits it too.  Each task
 therefore notes where every candidate record says that its successor starts.
 Pointer jumping along these links, from the start of each file, tells the real
 records; what lies between them is put back into their payloads.
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from fiscalspark.llm.common import stored
 
 VERSION = "WARC/1.1\r\n"
+#: Where archives are split when read; the number that follows and its line end stay with the record.
+SPLIT = "WARC/1."
 BREAK = "\r\n\r\n"
 _LENGTH = re.compile(rb"(?i)(?:^|\r\n)content-length:[ \t]*(\d+)")
 
@@ -61,7 +63,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int, b
             if own != (path, start):
                 own, at = (path, start), 0
             yield path, start, at, data
-            at += len(data) + len(VERSION)
+            at += len(data) + len(SPLIT)
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,8 +87,8 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = data.find(BREAK.encode())
         length = _LENGTH.search(data, 0, head) if head >= 0 else None
         places.append(at)
-        after.append(at + head + len(BREAK) + int(length[1]) + len(BREAK) + len(VERSION) if length else -1)
-        size = at + len(data) + len(VERSION)
+        after.append(at + head + len(BREAK) + int(length[1]) + len(BREAK) + len(SPLIT) if length else -1)
+        size = at + len(data) + len(SPLIT)
     if split:
         yield row(split, places, after, size)
 
@@ -108,13 +110,13 @@ def _foreign(at: list[int], after: list[int], entry: int | None) -> list[tuple[i
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the uncompressed archives below path: record_id, record_type, refers_to, url,
+    """Every record of the uncompressed archives (WARC/1.0 or 1.1) below path: record_id, record_type, refers_to, url,
     payload_digest, payload_bytes (of the full payload, as its HTTP header says) and payload (binary).
 
     Records are followed from the start of each file.  If a header has no length the file's later
     records can't be reached and are left out.  Payloads may hold any bytes, version lines among them.
     """
-    text = spark.read.option("lineSep", VERSION).text(path).select(
+    text = spark.read.option("lineSep", SPLIT).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.col("value").cast("binary").alias("value"))
     long = "array<long>"
     splits = text.mapInArrow(_links, f"file string, start long, size long, at {long}, after {long}, leaves {long}")
@@ -125,7 +127,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     # Links between splits.  Only places at which some chain enters a split matter.
     links = splits.select("file", "base", F.explode(F.arrays_zip("at", "leaves")).alias("x")).filter("x.leaves >= 0").select(
         "file", (F.col("base") + F.col("x.at")).alias("a"), (F.col("base") + F.col("x.leaves")).alias("b"))
-    first = splits.select("file").distinct().select("file", F.lit(len(VERSION)).cast("long").alias("a"))
+    first = splits.select("file").distinct().select("file", F.lit(len(SPLIT)).cast("long").alias("a"))
     entries = links.select("file", F.col("b").alias("a")).union(first).distinct()
     jumps = stored(links.join(entries, ["file", "a"]), "jumps")
     reached = first
@@ -165,7 +167,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     parts = every.join(odd, ["file", "start", "at"]).filter("owner is not null").groupBy("file", "owner").agg(
         F.sort_array(F.collect_list(F.struct("place", "value"))).alias("parts")).filter(F.col("parts")[0]["place"] == F.col("owner"))
     joined = F.aggregate(F.slice("parts", 2, F.greatest(F.size("parts") - 1, F.lit(0))), F.col("parts")[0]["value"],
-                         lambda all_, p: F.concat(all_, F.lit(VERSION.encode()), p["value"]))
+                         lambda all_, p: F.concat(all_, F.lit(SPLIT.encode()), p["value"]))
     return _records(whole.union(parts.select(joined.alias("value"))))
 
 
@@ -176,7 +178,7 @@ def _records(stretches: DataFrame) -> DataFrame:
     rest = lambda c, start, size: F.substr(c, start.cast("int"), size.cast("int"))
     rows = rows.select("head", rest(F.col("value"), after("head"), field("Content-Length")).alias("block"))
     rows = rows.select("head", "block", F.substring_index(F.col("block").cast("string"), BREAK, 1).alias("http"))
-    name = lambda c: F.nullif(F.regexp_extract(c, "<urn:page:(.*)>", 1), F.lit(""))
+    name = lambda c: F.nullif(F.regexp_extract(c, "<(?:urn:page:)?(.*)>", 1), F.lit(""))
     return rows.select(name(field("WARC-Record-ID")).alias("record_id"), field("WARC-Type").alias("record_type"), name(field("WARC-Refers-To")).alias("refers_to"),
                        field("WARC-Target-URI").alias("url"), F.regexp_replace(field("WARC-Payload-Digest"), "^sha256:", "").alias("payload_digest"),
                        field("Content-Length", "http").cast("long").alias("payload_bytes"), rest(F.col("block"), after("http"), F.octet_length("block")).alias("payload"))
