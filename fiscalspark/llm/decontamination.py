@@ -1,10 +1,11 @@
 """Find benchmark passages in documents, also reworded ones.
 
-Every window of a document is compared with every passage by the words they
-share.  A passage cannot be found in order where too few of its words are found
-at all, so this leaves out no leak, however common the words are.  The longest
-common subsequence of words then decides; a reworded passage must also hold the
-passage's answer and a fair share of its weight, for which rare words count most.
+The benchmark's passages are TF-IDF vectors.  A randomised singular value
+decomposition, summed up across tasks, gives the axes of a latent space in which
+windows of the documents are compared with all passages by cosine.  For windows
+that come near a passage, the longest common subsequence of words decides; a
+reworded passage must also hold the passage's answer and a fair share of its
+weight, for which rare words count most.
 """
 
 from __future__ import annotations
@@ -15,29 +16,38 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalspark.llm.common import LETTERS, hashed_words, slices
 
-WINDOW, STEP = 128, 32
+#: Words of a window and between the starts of windows; how far around it a passage is looked for.
+WINDOW, STEP, AROUND = 64, 16, 64
 #: Longer passages are looked for by pieces of at most so many words.
 PIECE = 64
-#: Pieces that are compared at a time, a multiple of eight.
-BLOCK = 512
+#: Axes of the latent space, and further ones that make the decomposition sure.
+AXES, SPARE = 192, 16
+#: Windows with at least this cosine to a piece of a passage are looked at.
+NEAR = 0.45
 #: The most words that a benchmark may hold, since it is sent to every task.
 MOST_WORDS = 20_000_000
 
 
 @dataclass
 class Passages:
-    """A benchmark's passages: words and answers as term numbers, and the terms' weights."""
+    """A benchmark's passages: words and answers as term numbers, the terms' weights and their places in
+    the latent space, and the directions there of the passages' pieces, with the passage and size of each."""
 
     ids: list
     texts: list[np.ndarray]
     answers: list[np.ndarray]
     terms: np.ndarray
     idf: np.ndarray
+    places: np.ndarray | None = None
+    directions: np.ndarray | None = None
+    owners: np.ndarray | None = None
+    sizes: np.ndarray | None = None
+    held: tuple[np.ndarray, np.ndarray] | None = None  # each piece times the number of terms, plus a term; and its count
 
     def numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The term number of every word, -1 for words that the benchmark lacks, and the texts' limits."""
@@ -47,56 +57,77 @@ class Passages:
         near = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
         return np.where(self.terms[near] == words, near, -1), at
 
-    def windows(self, terms: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Start of a window times the number of terms, plus a term in it: sorted, each once."""
-        hits = np.flatnonzero(terms >= 0)
-        text = np.searchsorted(at, hits, "right") - 1
-        own = (hits - at[text]) // STEP
-        start = at[text] + own * STEP
-        pairs = np.concatenate([((start - k * STEP) * len(self.terms) + terms[hits])[own >= k] for k in range(WINDOW // STEP)])
-        pairs.sort()
-        return pairs[np.append(True, pairs[1:] != pairs[:-1])] if len(pairs) else pairs
-
-    def pieces(self) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        """The passages' numbers and words by piece, in blocks.
-
-        Of a passage that is found in part, at least one piece is found to the same part.
-        """
-        cut = [(i, piece) for i, t in enumerate(self.texts) if len(t) for piece in np.array_split(t, -(-len(t) // PIECE))]
-        for a in range(0, len(cut), BLOCK):
-            yield np.array([i for i, _ in cut[a: a + BLOCK]]), [piece for _, piece in cut[a: a + BLOCK]]
-
-    def candidates(self, pairs: np.ndarray, same: float, reworded: float) -> Iterator[tuple[int, int, int]]:
-        """Start of a window, passage and length of the piece, wherever the window holds enough words of the piece."""
-        n = max(len(self.terms), 1)
-        for passage, pieces in self.pieces():
-            size = np.array([len(p) for p in pieces])
-            used, term = np.unique(np.concatenate(pieces), return_inverse=True)
-            # Eight pieces share a 64-bit number; no sum exceeds PIECE, so none runs into the next.
-            held = np.zeros((len(used), -(-len(pieces) // 8) * 8), np.uint8)
-            np.add.at(held, (term, np.repeat(np.arange(len(pieces)), size)), 1)
-            held = held.view(np.uint64)
-            place = np.full(n, -1)
-            place[used] = np.arange(len(used))
-            row = place[pairs % n]
-            start, row = pairs[row >= 0] // n, row[row >= 0]
-            heads = np.flatnonzero(np.append(True, start[1:] != start[:-1])) if len(start) else np.zeros(0, int)
-            for a in range(0, len(heads), 4096):
-                own = heads[a: a + 4096]
-                end = heads[a + 4096] if a + 4096 < len(heads) else len(row)
-                both = np.add.reduceat(held[row[own[0]: end]], own - own[0], axis=0).view(np.uint8)[:, : len(pieces)]
-                window, piece = np.nonzero(both >= reworded * size)
-                first, item = start[own[window]], passage[piece]
-                # A passage in one piece needs its answer in the same window, unless nearly all of it is there.
-                whole = np.array([len(self.texts[i]) for i in passage]) == size
-                unsure = np.flatnonzero(whole[piece] & (both[window, piece] < same * size[piece]))
-                keep = np.ones(len(window), bool)
-                answers = [self.answers[i] for i in passage]
-                for k in range(max(map(len, answers))):
-                    word = np.array([t[min(k, len(t) - 1)] for t in answers])[piece[unsure]]
-                    sought = first[unsure] * n + word
-                    keep[unsure] &= pairs[np.minimum(np.searchsorted(pairs, sought), len(pairs) - 1)] == sought
-                yield from zip(first[keep].tolist(), item[keep].tolist(), size[piece[keep]].tolist())
+    def pieces(self) -> list[tuple[int, np.ndarray]]:
+        """The passage and the words of every piece."""
+        return [(i, piece) for i, t in enumerate(self.texts) if len(t) for piece in np.array_split(t, -(-len(t) // PIECE))]
+
+    def candidates(self, terms: np.ndarray, at: np.ndarray, least: float) -> Iterator[tuple[int, int, int, int]]:
+        """Text, start of a window, passage and length of the piece, wherever a window comes nearer to a piece than
+        the windows beside it and there are words enough around it for the share `least` of the piece."""
+        span, many = WINDOW // STEP, 1 << 14
+        for text in range(len(at) - 1 if len(self.sizes) else 0):
+            whole = terms[at[text]: at[text + 1]]
+            known = np.flatnonzero(whole >= 0)
+            for first in range(0, len(whole), many):
+                here = known[slice(*np.searchsorted(known, (first, first + many + WINDOW)))]
+                if not len(here):
+                    continue
+                step = (here - first) // STEP
+                heads = np.flatnonzero(np.append(True, step[1:] != step[:-1]))
+                sums = np.zeros((step[-1] + 1 + span, self.places.shape[1]), np.float32)
+                sums[step[heads] + 1] = np.add.reduceat(self.places[whole[here]], heads, axis=0)
+                sums = np.cumsum(sums, axis=0)
+                windows = (sums[span:] - sums[:-span])[: many // STEP]
+                near = windows @ self.directions.T / np.maximum(np.sqrt((windows ** 2).sum(axis=1)), 1e-3)[:, None]
+                beside = np.pad(near, ((1, 1), (0, 0)), constant_values=-1)
+                window, piece = np.nonzero((near >= NEAR) & (near >= beside[:-2]) & (near >= beside[2:]))
+                for a in range(0, len(window), 4096):
+                    start, own = first + window[a: a + 4096] * STEP, piece[a: a + 4096]
+                    place = start[:, None] + np.arange(-AROUND, WINDOW + AROUND)
+                    around = np.sort(np.where((place >= 0) & (place < len(whole)), whole[np.clip(place, 0, len(whole) - 1)], -1), axis=1)
+                    row, column = np.nonzero((around >= 0) & (np.diff(around, axis=1, prepend=-2) != 0))
+                    sought = own[row] * len(self.terms) + around[row, column]
+                    found = np.minimum(np.searchsorted(self.held[0], sought), len(self.held[0]) - 1)
+                    words = np.bincount(row, np.where(self.held[0][found] == sought, self.held[1][found], 0), len(own))
+                    for i in np.flatnonzero(words >= least * self.sizes[own]).tolist():
+                        yield text, int(at[text] + start[i]), int(self.owners[own[i]]), int(self.sizes[own[i]])
+
+
+def latent_axes(spark: SparkSession, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int) -> np.ndarray:
+    """The main axes (terms, axes) of sparse vectors, given by their terms and weights, by randomised SVD.
+
+    Tasks multiply their vectors with a matrix that has few columns; only the sums, of fixed size, come back.
+    """
+    if not vectors:
+        return np.zeros((terms, 1), np.float32)
+    width = min(AXES + SPARE, len(vectors), terms)
+    rows = spark.createDataFrame(pd.DataFrame({"terms": [t.tolist() for t, _ in vectors], "weights": [w.tolist() for _, w in vectors]}),
+                                 "terms array<long>, weights array<double>").repartition(min(len(vectors), spark.sparkContext.defaultParallelism))
+
+    def product(by: np.ndarray) -> np.ndarray:
+        """The sum over all vectors v of v (v . by)."""
+        shared = spark.sparkContext.broadcast(by)
+
+        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(by.shape)
+            for batch in batches:
+                for t, w in zip(batch.column(0), batch.column(1)):
+                    t, w = t.values.to_numpy(), w.values.to_numpy()
+                    total[t] += w[:, None] * (w @ shared.value[t])
+            used = np.flatnonzero(total.any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(list(total[used]), pa.list_(pa.float64()))], names=["term", "sums"])
+
+        found = rows.mapInArrow(summed, "term long, sums array<double>").toArrow()
+        result = np.zeros(by.shape)
+        if found.num_rows:
+            np.add.at(result, found["term"].to_numpy(), np.stack(found["sums"].to_numpy()))
+        return result
+
+    axes = np.random.default_rng(1).standard_normal((terms, width))
+    for _ in range(3):
+        axes, _ = np.linalg.qr(product(axes))
+    values, turn = np.linalg.eigh(axes.T @ product(axes))
+    return axes @ turn[:, np.argsort(-values)[:AXES]]
 
 
 def fit_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", answer: str | None = None,
@@ -133,6 +164,19 @@ def fit_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
     rows = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
     df = dict(rows.mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n")).collect())
     found.idf = np.log((1 + df.get(-1, 0)) / (1 + np.array([df.get(i, 0) for i in range(len(terms))], float))) + 1
+    pieces = found.pieces()
+    vectors = []
+    for _, piece in pieces:
+        own, n = np.unique(piece, return_counts=True)
+        weights = n * found.idf[own]
+        vectors.append((own, weights / np.sqrt(weights @ weights)))
+    axes = latent_axes(docs.sparkSession, vectors, len(terms))
+    found.places = (found.idf[:, None] * axes).astype(np.float32)
+    directions = np.array([w @ axes[t] for t, w in vectors]).reshape(-1, axes.shape[1])
+    found.directions = (directions / np.maximum(np.linalg.norm(directions, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+    if pieces:
+        found.held = np.unique(np.concatenate([i * len(terms) + piece for i, (_, piece) in enumerate(pieces)]), return_counts=True)
+    found.owners, found.sizes = np.array([i for i, _ in pieces], int), np.array([len(p) for _, p in pieces], int)
     return found
 
 
@@ -179,11 +223,10 @@ def leaks(passages: Passages, text: str = "text", near: float = 0.35, same: floa
         for batch in slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], names=["text"])], 0):
             terms, at = passages.numbers(batch.column(0))
             best: dict[tuple[int, int], float] = {}
-            for start, item, size in passages.candidates(passages.windows(terms, at), same, reworded):
-                own = int(np.searchsorted(at, start, "right")) - 1
+            for own, start, item, size in passages.candidates(terms, at, reworded):
                 if best.get((own, item), 0) == 1:
                     continue
-                room = 2 * (len(passages.texts[item]) - size)
+                room = AROUND + 2 * (len(passages.texts[item]) - size)
                 share = overlap(item, terms[max(at[own], start - room): min(at[own + 1], start + WINDOW + room)])
                 if share > best.get((own, item), 0):
                     best[own, item] = share

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fiscalspark.llm import hidden_markov, site_quality, toxicity, warc
+from fiscalspark.llm import decontamination, hidden_markov, site_quality, toxicity, warc
 
 WORDS = [a + b for a in "ba ce di fo gu ha je ki lo mu".split() for b in "nt rs ll mp st rk nd sh".split()]
 
@@ -77,3 +77,27 @@ def test_archives_of_both_versions_are_read(spark, workdir):
             f.writelines(record(version, i, b) for i, b in enumerate(bodies))
     got = warc.read_warc(spark, workdir).collect()
     assert Counter((r["record_id"], bytes(r["payload"]).decode()) for r in got) == Counter({(f"urn:uuid:{i}", b): 2 for i, b in enumerate(bodies)})
+
+
+def test_latent_search_finds_what_comparing_all_windows_finds(spark):
+    draw, passages = random.Random(8), {i: prose(2000 + i, 20 + i) for i in range(40)}
+    rows = {}
+    for i in range(200):
+        words = passages[i % 40].split()
+        words = [w if draw.random() > (i // 40) / 10 or k >= len(words) - 4 else f"other{k}" for k, w in enumerate(words)]
+        rows[i] = f"{prose(i, i % 70)} {' '.join(words)} {prose(i + 500, 60)}"
+    docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string").repartition(4)
+    model = decontamination.fit_passages(docs, spark.createDataFrame(list(passages.items()), "item_id long, text string"))
+    got = {(r["doc_id"], model.ids[r["x"]["item"]]) for r in docs.select("doc_id", F.explode(decontamination.leaks(model)).alias("x")).collect()}
+
+    # A passage leaks where three quarters of its words follow in order; fewer may do if its end is there.
+    numbers = {w: i for i, w in enumerate(dict.fromkeys(" ".join([*rows.values(), *passages.values()]).split()))}
+    coded = lambda text: np.array([numbers[w] for w in text.split()])
+    plain = set()
+    for i, text in rows.items():
+        for j, passage in passages.items():
+            n, words = len(passage.split()), coded(text)
+            if any(decontamination.common_words(coded(passage), words[a: a + 3 * n]) >= 0.75 * n for a in range(0, max(1, len(words) - 2 * n), n)):
+                plain.add((i, j))
+    assert len(plain) > 100 and len(plain & got) >= 0.98 * len(plain)
+    assert all(i % 40 == j for i, j in got)
