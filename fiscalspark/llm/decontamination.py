@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fiscalspark.llm.common import LETTERS, hashed_words, slices
 
 #: Words of a window and between the starts of windows; how far around it a passage is looked for.
-WINDOW, STEP, AROUND = 64, 16, 64
+WINDOW, STEP, AROUND = 64, 32, 64
 #: Longer passages are looked for by pieces of at most so many words.
 PIECE = 64
 #: Axes of the latent space, and further ones that make the decomposition sure.
