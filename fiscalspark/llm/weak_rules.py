@@ -1,14 +1,13 @@
 """Quality of texts from rules that vote or abstain.
 
-No rule decides alone.  Expectation-maximisation over the counts of all vote
-patterns estimates how often each rule votes against good and against bad
-texts, and a text is kept if it is probably good.  Everything is built from SQL
-functions.
+Expectation-maximisation over the counts of all vote patterns estimates how often
+each rule votes against good texts and against several kinds of bad ones, and a
+text is kept if it is probably good.  Rows pass through SQL functions only.
 """
 
 from __future__ import annotations
 
-from math import log
+from math import log, prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,41 +71,48 @@ def votes() -> dict[str, Column]:
     }
 
 
+def fit_kinds(patterns: list[tuple[dict[str, int | None], int]], rules: list[str], rounds: int) -> tuple[list[float], list[dict[str, float]]]:
+    """The share of every kind of text, and how often each rule votes against it, from the counts of vote patterns.
+
+    The first kind is good: rules seldom vote against it, at first.  The others are bad, one for each rule.
+    """
+    shares = [0.8, *[0.2 / len(rules)] * len(rules)]
+    against = start = [dict.fromkeys(rules, 0.001), *[{k: 0.9 if k == own else 0.1 for k in rules} for own in rules]]
+    for _ in range(rounds if patterns else 0):
+        size, no, spoken = [1.0] * len(shares), [dict.fromkeys(rules, 0.0) for _ in shares], [dict.fromkeys(rules, 0.0) for _ in shares]
+        for votes_of, n in patterns:
+            said = {k: v for k, v in votes_of.items() if v is not None}
+            fits = [share * prod(1 - rates[k] if v else rates[k] for k, v in said.items()) for share, rates in zip(shares, against)]
+            for kind, fit in enumerate(fits):
+                part = n * fit / sum(fits)
+                size[kind] += part
+                for k, v in said.items():
+                    spoken[kind][k] += part
+                    no[kind][k] += part * (1 - v)
+        shares = [x / sum(size) for x in size]
+        # A bad text may break any rule, so for bad kinds the first rates weigh a tenth of the votes.
+        weight = [{k: 1 + (0.1 * spoken[kind][k] if kind else 0) for k in rules} for kind in range(len(shares))]
+        against = [{k: (no[i][k] + weight[i][k] * first[k]) / (spoken[i][k] + weight[i][k]) for k in rules} for i, first in enumerate(start)]
+    return shares, against
+
+
 def quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 50, max_repeat_percent: int = 50,
-            max_false: float = 0.005, rounds: int = 12) -> DataFrame:
+            rounds: int = 12) -> DataFrame:
     """The measures of every row of docs, with base_failed, the posterior probability `good` and kept.
 
     base_failed holds for fewer than min_words words or a larger share of repeated words than
-    max_repeat_percent.  Such rows are never kept; others are if good is at least 0.5.  Bad texts are bad
-    in different ways, so that a rule may be alone in its vote; what makes it count is that it is taken
-    to vote against at most the share max_false of good texts.  Null and empty
-    texts have no words, so they fail.
+    max_repeat_percent.  Such rows are never kept; others are if good is at least 0.5.  Texts are bad in
+    different ways: besides the good ones there is one kind of bad texts for each rule, which that rule
+    mostly tells, and each kind has its own rates of votes.  Null and empty texts have no words, so they fail.
     """
     rules = votes()
     found = stored(measures(docs, doc_id, text), "measures")
     found = found.withColumn("base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     # At most three votes for each rule make a pattern, so there are few patterns, whatever the corpus.
-    patterns = stored(found.select(*(v.alias(k) for k, v in rules.items())).groupBy(*rules).agg(F.count("*").alias("n")).coalesce(1), "votes")
-    share, against = 0.8, {k: (0.15, max_false) for k in rules}  # share of good texts; votes against bad and good ones
-
-    def good(columns: dict[str, Column]) -> Column:
-        odds = F.lit(log(share / (1 - share)))
-        for k, vote in columns.items():
-            bad, fine = against[k]
-            odds = odds + F.when(vote == 1, log((1 - fine) / (1 - bad))).when(vote == 0, log(fine / bad)).otherwise(0.0)
-        return 1 / (1 + F.exp(-odds))
-
-    within = lambda x: min(max(x, 0.001), 0.999)
-    for _ in range(rounds):
-        weighed = patterns.withColumn("p", good({k: F.col(k) for k in rules}))
-        sums = [F.sum(F.col("n") * F.col("p")).alias("good"), F.sum("n").alias("all")]
-        for k in rules:
-            for name, weight in (("bad", 1 - F.col("p")), ("fine", F.col("p"))):
-                sums += [F.sum(F.when(F.col(k) == 0, F.col("n") * weight)).alias(f"{k}_{name}"), F.sum(F.when(F.col(k).isNotNull(), F.col("n") * weight)).alias(f"{k}_{name}_all")]
-        row = weighed.agg(*sums).first()
-        if not row["all"]:
-            break
-        share = within(row["good"] / row["all"])
-        against = {k: tuple(within(((row[f"{k}_{c}"] or 0) + 0.01) / ((row[f"{k}_{c}_all"] or 0) + 1)) for c in ("bad", "fine")) for k in rules}
-        against = {k: (bad, min(fine, max_false)) for k, (bad, fine) in against.items()}
-    return found.withColumn("good", good(rules)).withColumn("kept", ~F.col("base_failed") & (F.col("good") >= 0.5))
+    patterns = found.select(*(v.alias(k) for k, v in rules.items())).groupBy(*rules).agg(F.count("*").alias("n"))
+    counts = [({k: r[k] for k in rules}, r["n"]) for r in patterns.collect()]
+    shares, against = fit_kinds(counts, list(rules), rounds)
+    logs = [sum((F.when(vote == 1, log(1 - rates[k])).when(vote == 0, log(rates[k])).otherwise(0.0) for k, vote in rules.items()), F.lit(log(share)))
+            for share, rates in zip(shares, against)]
+    good = 1 / sum((F.exp(other - logs[0]) for other in logs[1:]), F.lit(1.0))
+    return found.withColumn("good", good).withColumn("kept", ~F.col("base_failed") & (F.col("good") >= 0.5))
