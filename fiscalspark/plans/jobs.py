@@ -23,7 +23,6 @@ from fiscalspark.plans.runs import RunLog, status_frame
 from fiscalspark.plans.withdrawal import withdraw
 from fiscalspark.schemas import GOLD, GOLD_MEASURES, SILVER, SILVER_AMOUNTS, SILVER_KEY, conform
 from fiscalspark.session import new_work_dir
-from fiscalspark.sources import bronze as bronze_source
 from fiscalspark.sources import delimited, landing
 from fiscalspark.sources.tables import publish, read_table, write_table
 from fiscalspark.sources.views import publish_view

@@ -24,6 +24,11 @@ def read_layer(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, table_path(root, name), LAYER_SCHEMAS.get(name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether path holds a finished write or, where a cluster leaves out the
     marker of finished writes, any data."""

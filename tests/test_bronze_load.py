@@ -119,6 +119,16 @@ def test_a_stream_loads_replaced_files_and_resumes(spark, workdir, monkeypatch):
     assert read_quarantine(spark, f"{bronze}_rejects", bronze).count() == 1
 
 
+def test_a_stream_goes_on_past_a_removed_file(spark, workdir):
+    land, bronze, checkpoint = f"{workdir}/land", f"{workdir}/bronze", f"{workdir}/checkpoint"
+    deliver(land, "a.tsv", record("1", "10,00"))
+    deliver(land, "b.tsv", record("2", "20,00"), at=1_745_000_000)
+    bronze_stream.list_new_versions(spark, land, f"{checkpoint}-versions", 1)
+    os.remove(f"{land}/a.tsv")
+    assert bronze_stream.stream_bronze(spark, land, bronze, checkpoint) == 2
+    assert [r["paid"] for r in read_bronze(spark, bronze).collect()] == ["20,00"]
+
+
 def test_the_chain_loads_landed_files_first_and_keeps_its_runs(spark, workdir):
     deliver(f"{workdir}/land", "a.tsv", record("1", "10,00"), record("2", "30,00"), "too\tfew")
     gold, statuses = refresh.run_chain(
