@@ -13,7 +13,9 @@ def test_query_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["stage_silver", "dedupe_staged_keys", "ministry_ranking", "critical_alerts",
-                                  "execution_profile", "detect_changes", "gold_drift", "restated_keys"])
+                                  "execution_profile", "detect_changes", "gold_drift", "restated_keys",
+                                  "year_to_date_execution", "year_end_projection", "comparable_series", "control_totals",
+                                  "inflated_amounts", "restatement_triangle"])
 def test_query_matches_reference_sql_on_odd_tables(spark, data_root, name):
     odd = f"{data_root}/odd"
     ok, message = oracle.compare(getattr(jobs, name)(spark, odd), name, odd)
