@@ -1,12 +1,10 @@
 """Global ranks without gathering every row into one task.
 
 rank() over an unpartitioned window moves the whole input to a single
-partition.  Here the input is first reduced to one row per distinct value
-with its count (a partial aggregation), the distinct values are cut into
-ranges that grow with the value's magnitude, a running count is taken inside
-each range (a window partitioned by range), and the ranges' totals give each
-range its offset.  rank = 1 + rows ranked strictly before the value, so ties
-share a rank and leave gaps, as SQL RANK does.  Building the plan runs no job.
+partition.  Here the values are cut into ranges that grow with their magnitude,
+rows are ranked inside each range, and the ranges' totals give each range its
+offset.  Ties share a rank and leave gaps, as with SQL RANK.  Building the plan
+runs no job.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -20,19 +18,16 @@ def rank_by(df: DataFrame, value: str, rank_col: str, descending: bool = True,
     """df with `rank_col`: 1 plus the number of rows with a strictly better
     `value` (larger when descending).  NULL values are ranked after all others
     and tie with each other.  Each doubling of the value has `ranges` ranges."""
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     v = F.col(value).cast("double")
     # Grows with the value, so every value of one range lies before every value
     # of the next.  NULL has the NULL range.
-    keyed = counts.withColumn("_range", (F.signum(v) * F.floor(F.log2(F.abs(v) + 1) * ranges)).cast("int"))
+    keyed = df.withColumn("_range", (F.signum(v) * F.floor(F.log2(F.abs(v) + 1) * ranges)).cast("int"))
     order = lambda c: F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last()
-    within = Window.partitionBy("_range").orderBy(order(value)).rowsBetween(Window.unboundedPreceding, -1)
-    keyed = keyed.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    # The totals read the same columns as the ranks, so that Spark computes df's last shuffle once for both.
+    totals = keyed.groupBy("_range").agg(F.count("*").alias("_total"), F.max(F.xxhash64(*df.columns)).alias("_all")).where("_all IS NOT NULL")
     # One row per range: a double has some 2,000 doublings at most, so this is small whatever the input.
-    totals = keyed.groupBy("_range").agg(F.sum("_n").alias("_total"))
     prior = Window.orderBy(order("_range")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(F.col("_range").alias("_of"), F.coalesce(F.sum("_total").over(prior), F.lit(0)).alias("_offset"))
-    ranked = (keyed.join(F.broadcast(offsets), F.col("_range").eqNullSafe(F.col("_of")))
-              .select(F.col(value).alias("_value"),
-                      (F.lit(1) + F.col("_offset") + F.col("_before")).cast("int").alias(rank_col)))
-    return df.join(ranked, F.col(value).eqNullSafe(F.col("_value")), "left").drop("_value")
+    within = F.rank().over(Window.partitionBy("_range").orderBy(order(value)))
+    return (keyed.withColumn("_within", within).join(F.broadcast(offsets), F.col("_range").eqNullSafe(F.col("_of")), "left")
+            .select(*df.columns, (F.col("_offset") + F.col("_within")).cast("int").alias(rank_col)))
