@@ -128,6 +128,48 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, heads: t
     return out if heads else out[0]
 
 
+_PRIME = np.uint64((1 << 31) - 1)
+_SMALL_BASE = 1_103_515_245
+_SMALL_CODES = (_FOLD + 1).astype(np.uint64)
+
+
+def _prime_powers(base: int, n: int) -> np.ndarray:
+    """base ** 0 to base ** n and beyond, modulo _PRIME."""
+    found = np.ones(1, np.uint64)
+    while len(found) <= n:
+        found = np.concatenate([found, found * np.uint64(pow(base, len(found), int(_PRIME))) % _PRIME])
+    return found
+
+
+_prime_tables = [_prime_powers(b, CHUNK) for b in (_SMALL_BASE, pow(_SMALL_BASE, -1, int(_PRIME)))]
+
+
+def second_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 31-bit hash of each byte span, for spans as in span_hashes.
+
+    It is taken modulo a prime.  Some regular texts, which differ, have the same hash modulo any power of two,
+    so the two together tell apart what span_hashes alone does not.
+    """
+    out = np.zeros(len(starts), np.uint64)
+    i = 0
+    while i < len(starts):
+        first = starts[i]
+        j = max(i + 1, int(np.searchsorted(ends, first + CHUNK, "right")))
+        piece = data[first: ends[j - 1]]
+        up, down = _prime_tables
+        if len(piece) > CHUNK:
+            up, down = (_prime_powers(int(table[1]), len(piece)) for table in _prime_tables)
+        terms = _SMALL_CODES[piece] * up[: len(piece)]
+        if len(piece) > CHUNK:  # the sum of fewer terms fits into 64 bits as it is
+            terms %= _PRIME
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(terms, out=sums[1:])
+        a, b = starts[i:j] - first, ends[i:j] - first
+        out[i:j] = (sums[b] - sums[a]) % _PRIME * down[a] % _PRIME
+        i = j
+    return out
+
+
 def word_table(separators: bytes) -> np.ndarray:
     table = np.ones(256, bool)
     table[list(separators)] = False

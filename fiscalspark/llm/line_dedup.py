@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fiscalspark.llm.common import WORDS, slices, span_hashes, utf8
+from fiscalspark.llm.common import WORDS, second_hashes, slices, span_hashes, utf8
 from fiscalspark.session import checkpoint_root
 
 
@@ -46,17 +46,19 @@ def _lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.Rec
         size = letters[b] - letters[a]
         long = size >= min_chars
         rows = pa.array(owner[long])
+        # Lines are equal if their hashes, their lengths and their second hashes are.
+        check = size[long].astype(np.int64) << 31 | second_hashes(data, a[long], b[long]).view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(span_hashes(data, a[long], b[long]).view(np.int64)), pa.array(size[long].astype(np.int64)),
+            [pa.array(span_hashes(data, a[long], b[long]).view(np.int64)), pa.array(check),
              batch.column(0).take(rows), batch.column(1).take(rows), pa.array(position[long].astype(np.int32))],
-            names=["line", "size", "doc", "text_key", "position"])
+            names=["line", "check", "doc", "text_key", "position"])
 
 
 def _judged(rows: pa.Table, min_docs: int, edges: dict[tuple[int, int], tuple[int, int]]) -> pa.Table:
     """The rows to drop, of whole groups of equal lines or of groups listed in edges."""
-    line, size, doc = (rows[c].to_numpy() for c in ("line", "size", "doc_key"))
+    line, check, doc = (rows[c].to_numpy() for c in ("line", "check", "doc_key"))
     new = np.ones(len(line), bool)
-    new[1:] = (line[1:] != line[:-1]) | (size[1:] != size[:-1])
+    new[1:] = (line[1:] != line[:-1]) | (check[1:] != check[:-1])
     other = new.copy()
     other[1:] |= doc[1:] != doc[:-1]
     heads = np.flatnonzero(new)
@@ -65,7 +67,7 @@ def _judged(rows: pa.Table, min_docs: int, edges: dict[tuple[int, int], tuple[in
     last = np.append(heads[1:], len(line)) - 1
     drop = (nth[last][group] + 1 >= min_docs) & (nth > 0)
     for i in np.flatnonzero(np.isin(line[heads], [k[0] for k in edges])):
-        if found := edges.get((int(line[heads[i]]), int(size[heads[i]]))):
+        if found := edges.get((int(line[heads[i]]), int(check[heads[i]]))):
             own = slice(heads[i], last[i] + 1)
             drop[own] = (found[0] >= min_docs) & (doc[own] != found[1])
     return rows.filter(pa.array(drop)).select(["doc", "text_key", "position"])
@@ -81,10 +83,10 @@ def _dropped(batches: Iterator[pa.RecordBatch], min_docs: int,
             continue
         rows = pa.Table.from_batches([batch])
         rows = pa.concat_tables([rest, rows]) if rest else rows
-        line, size = rows["line"].to_numpy(), rows["size"].to_numpy()
+        line, check = rows["line"].to_numpy(), rows["check"].to_numpy()
         cut = rows.num_rows
-        if (int(line[-1]), int(size[-1])) not in edges:  # the next batch may bring more of this line
-            before = np.flatnonzero((line != line[-1]) | (size != size[-1]))
+        if (int(line[-1]), int(check[-1])) not in edges:  # the next batch may bring more of this line
+            before = np.flatnonzero((line != line[-1]) | (check != check[-1]))
             cut = int(before[-1]) + 1 if len(before) else 0
         if cut:
             yield from _judged(rows.slice(0, cut), min_docs, edges).to_batches()
@@ -130,17 +132,17 @@ def keep_bitmaps(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
         "doc", F.xxhash64("text").alias("text_key"), "text")
     kind = rows.schema["doc"].dataType.simpleString()
     lines = rows.mapInArrow(lambda batches: _lines(batches, min_chars),
-                            f"line long, size long, doc {kind}, text_key long, position int")
-    order = ["line", "size", F.desc("doc"), "position"]
+                            f"line long, check long, doc {kind}, text_key long, position int")
+    order = ["line", "check", F.desc("doc"), "position"]
     checkpoint_root(spark)  # sets the shared folder
     ranged = lines.withColumn("doc_key", F.xxhash64("doc")).repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
     # Only the first and last line of a task can continue in another one: two rows per task.
-    key = F.struct("line", "size")
+    key = F.struct("line", "check")
     ends = ranged.groupBy(F.spark_partition_id()).agg(F.min(key).alias("a"), F.max(key).alias("b"))
     ends = ends.select(F.explode(F.array("a", "b")).alias("k")).select("k.*").distinct()
-    known = (ranged.join(F.broadcast(ends), ["line", "size"]).groupBy("line", "size", "doc_key").agg(F.max("doc").alias("doc"))
-             .groupBy("line", "size").agg(F.count("*").alias("docs"), F.max_by("doc_key", F.struct(F.col("doc").isNotNull(), "doc")).alias("top")))
-    edges = {(r["line"], r["size"]): (r["docs"], r["top"]) for r in known.collect()}
+    known = (ranged.join(F.broadcast(ends), ["line", "check"]).groupBy("line", "check", "doc_key").agg(F.max("doc").alias("doc"))
+             .groupBy("line", "check").agg(F.count("*").alias("docs"), F.max_by("doc_key", F.struct(F.col("doc").isNotNull(), "doc")).alias("top")))
+    edges = {(r["line"], r["check"]): (r["docs"], r["top"]) for r in known.collect()}
     gone = ranged.mapInArrow(lambda batches: _dropped(batches, min_docs, edges), f"doc {kind}, text_key long, position int")
     gone = gone.groupBy("doc", "text_key").agg(F.collect_set("position").alias("dropped"))
     return gone.select("doc", "text_key", F.size("dropped").cast("long").alias("n_dropped"), _bitmap("dropped").alias("keep"))
