@@ -93,31 +93,33 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield row(split, places, after, size)
 
 
-def _foreign(at: list[int], after: list[int], entry: int | None) -> list[tuple[int, int | None]]:
-    """The places in a split that aren't whole records, each with its record's place, None for one before."""
-    found, owner, i = [], None, 0
+def _foreign(at: list[int], after: list[int], entry: int | None) -> list[tuple[int, int | None, int | None]]:
+    """The places in a split that aren't whole records, each with its record's place and end; None for one before.
+
+    A record without a length ends where it begins, so nothing belongs to it.
+    """
     start = len(at) if entry is None else bisect_left(at, entry)
-    found += [(a, None) for a in at[:start]]
+    found = [(a, None, None) for a in at[:start]]
     i = start
     while i < len(at):
-        owner = at[i]
+        owner, until = at[i], after[i] if after[i] >= 0 else at[i]
         end = bisect_left(at, after[i]) if after[i] >= 0 else len(at)
         # Whole, if the next stretch is the successor.  The last one of a split may go on in the next.
         if end != i + 1 or i + 1 == len(at):
-            found += [(a, owner) for a in at[i:end]]
+            found += [(a, owner, until) for a in at[i:end]]
         i = max(end, i + 1)
     return found
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the uncompressed archives (WARC/1.0 or 1.1) below path: record_id, record_type, refers_to, url,
-    payload_digest, payload_bytes (of the full payload, as its HTTP header says) and payload (binary).
-
-    Records are followed from the start of each file.  If a header has no length the file's later
-    records can't be reached and are left out.  Payloads may hold any bytes, version lines among them.
-    """
-    text = spark.read.option("lineSep", SPLIT).text(path).select(
+def _texts(spark: SparkSession, path: str) -> DataFrame:
+    """The stretches between version lines, with their file and the start of their split."""
+    return spark.read.option("lineSep", SPLIT).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.col("value").cast("binary").alias("value"))
+
+
+def _stretches(text: DataFrame) -> DataFrame:
+    """The stretches that aren't whole records by themselves: file, start of the split, place in the split (at) and in
+    the file (place), and the place of the record that they belong to (owner), null if no record reaches them."""
     long = "array<long>"
     splits = text.mapInArrow(_links, f"file string, start long, size long, at {long}, after {long}, leaves {long}")
     splits = stored(splits, "splits")
@@ -141,15 +143,34 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     entered = splits.alias("s").join(reached.alias("r"), (F.col("s.file") == F.col("r.file")) & inside, "left").groupBy("s.file", "s.start").agg(
         F.min("r.a").alias("entry"), F.first("s.base").alias("base"), F.first("s.at").alias("at"), F.first("s.after").alias("after"))
 
-    @F.udf("array<struct<at: bigint, owner: bigint>>")
+    @F.udf("array<struct<at: bigint, owner: bigint, until: bigint>>")
     def foreign(at, after, entry):
         return _foreign(at, after, entry)
 
     odd = entered.select("file", "start", "base", F.explode(foreign("at", "after", F.col("entry") - F.col("base"))).alias("x"))
     earlier = Window.partitionBy("file").orderBy("start", "x.at").rowsBetween(Window.unboundedPreceding, 0)
-    odd = odd.select("file", "start", F.col("x.at").alias("at"), (F.col("base") + F.col("x.at")).alias("place"),
-                     F.last(F.col("base") + F.col("x.owner"), ignorenulls=True).over(earlier).alias("owner"))
-    odd = stored(odd, "stretches")
+    own = F.when(F.col("x.owner").isNotNull(), F.struct((F.col("base") + F.col("x.owner")).alias("place"), (F.col("base") + F.col("x.until")).alias("until")))
+    odd = odd.select("file", "start", F.col("x.at").alias("at"), (F.col("base") + F.col("x.at")).alias("place"), F.last(own, ignorenulls=True).over(earlier).alias("own"))
+    return odd.select("file", "start", "at", "place", F.when(F.col("place") < F.col("own.until"), F.col("own.place")).alias("owner"))
+
+
+def unreachable(spark: SparkSession, path: str) -> DataFrame:
+    """One row per archive below path that read_warc can't read to its end: file, first_byte, from which on something
+    is left out, and version_lines, how many of these lie in what is left out.  Sound archives have no row."""
+    lost = _stretches(_texts(spark, path)).filter("owner is null and place > 0")  # place 0 comes before the first version line
+    return lost.groupBy("file").agg((F.min("place") - len(SPLIT)).alias("first_byte"), F.count("*").alias("version_lines"))
+
+
+def read_warc(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the uncompressed archives (WARC/1.0 or 1.1) below path: record_id, record_type, refers_to, url,
+    payload_digest, payload_bytes (of the full payload, as its HTTP header says) and payload (binary).
+
+    Records are followed from the start of each file.  A record without a length, and what follows it in its
+    file, can't be told apart and is left out; unreachable() lists such files.  Payloads may hold any bytes,
+    version lines among them.
+    """
+    text = _texts(spark, path)
+    odd = stored(_stretches(text), "stretches")
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0

@@ -66,17 +66,37 @@ def test_an_insult_of_few_examples_is_found(spark):
     assert all((r["score"] >= 0.5) == (r["row"]["doc_id"] % 20 == 0) for r in got)
 
 
-def test_archives_of_both_versions_are_read(spark, workdir):
-    def record(version: str, i: int, body: str) -> str:
-        http = f"HTTP/1.1 200 OK\r\nContent-Length: {len(body)}\r\n\r\n{body}"
-        return f"WARC/{version}\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:{i}>\r\nContent-Length: {len(http)}\r\n\r\n{http}\r\n\r\n"
+def archived(version: str, i: int, body: str, length: str = "Content-Length") -> str:
+    http = f"HTTP/1.1 200 OK\r\nContent-Length: {len(body)}\r\n\r\n{body}"
+    return f"WARC/{version}\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:{i}>\r\n{length}: {len(http)}\r\n\r\n{http}\r\n\r\n"
+
 
+def test_archives_of_both_versions_are_read(spark, workdir):
     bodies = ["first", "has WARC/1.1\r\nContent-Length: 1\r\n\r\nx\r\n\r\n and WARC/1.0 inside", "third", ""]
     for version in ("1.0", "1.1"):
         with open(f"{workdir}/{version}.warc", "w", newline="") as f:
-            f.writelines(record(version, i, b) for i, b in enumerate(bodies))
+            f.writelines(archived(version, i, b) for i, b in enumerate(bodies))
     got = warc.read_warc(spark, workdir).collect()
     assert Counter((r["record_id"], bytes(r["payload"]).decode()) for r in got) == Counter({(f"urn:uuid:{i}", b): 2 for i, b in enumerate(bodies)})
+    assert warc.unreachable(spark, workdir).count() == 0
+
+
+@pytest.mark.parametrize("split", ["128m", "150b"])
+def test_what_follows_a_record_without_a_length_is_reported(spark, workdir, split):
+    # Made up for the test: the header of record 3 lacks its length.
+    records = [archived("1.1", i, f"body {i} WARC/1.1 " * 3, "X-Other" if i == 3 else "Content-Length") for i in range(8)]
+    for name, rows in (("sound", records[:3]), ("broken", records)):
+        with open(f"{workdir}/{name}.warc", "w", newline="") as f:
+            f.writelines(rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        got = Counter((r["record_id"], bytes(r["payload"]).decode()) for r in warc.read_warc(spark, workdir).collect())
+        lost = warc.unreachable(spark, workdir).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == Counter({(f"urn:uuid:{i}", f"body {i} WARC/1.1 " * 3): 2 for i in range(3)})
+    assert [(r["file"].rsplit("/", 1)[1], r["first_byte"], r["version_lines"]) for r in lost] == [("broken.warc", len("".join(records[:3])), 20)]
 
 
 def test_latent_search_finds_what_comparing_all_windows_finds(spark):
