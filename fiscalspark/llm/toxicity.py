@@ -21,6 +21,8 @@ from fiscalspark.llm.common import LETTERS, slices, span_hashes, utf8, word_span
 #: Besides whole words, their first so many bytes are terms too, since endings vary.
 HEADS = (4, 5)
 BLOCK = 64
+#: Bytes of text whose terms are looked at together; their hashes take some 25 times as much memory.
+SLICE = 1 << 20
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -148,7 +150,7 @@ def _telling_terms(examples: DataFrame, min_gain: float, min_ratio: float, max_t
     the fewer examples have a term, the rarer it must be in the others.
     """
     def counted(batches: Iterator[pa.RecordBatch], known: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 0):
+        for batch in slices(batches, 0, SLICE):
             hashes, owner = _terms(batch.column(0))
             if known is not None:
                 own = np.isin(hashes, known)
@@ -190,7 +192,7 @@ def fit_index(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text:
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(len(vocabulary.terms), np.int64), 0
-        for batch in slices(batches, 0):
+        for batch in slices(batches, 0, SLICE):
             total += np.bincount(vocabulary.counts(batch.column(0))[1], minlength=len(total))
             n += batch.num_rows
         yield pa.RecordBatch.from_arrays([pa.array(np.append(np.flatnonzero(total), -1)), pa.array(np.append(total[total > 0], n))], names=["term", "n"])
@@ -200,7 +202,7 @@ def fit_index(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text:
     idf = np.log((1 + found.get(-1, 0)) / (1 + df)) + 1
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 0):
+        for batch in slices(batches, 0, SLICE):
             owner, term, n = vocabulary.counts(batch.column(0))
             cuts = pa.array(np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32))
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.ListArray.from_arrays(cuts, pa.array(term)), pa.ListArray.from_arrays(cuts, pa.array(n.astype(np.int64)))],
@@ -229,7 +231,7 @@ def scored(docs: DataFrame, index: ExampleIndex, text: str = "text") -> DataFram
         result = np.tile([own.prior, 0.0], (len(texts), 1))
         whole = pa.array(texts, pa.large_string())
         at = 0
-        for part in slices([pa.RecordBatch.from_arrays([whole], names=["text"])], 0):
+        for part in slices([pa.RecordBatch.from_arrays([whole], names=["text"])], 0, SLICE):
             owner, term, n = own.vocabulary.counts(part.column(0))
             cuts = np.searchsorted(owner, np.arange(part.num_rows + 1))
             for i in np.flatnonzero(np.diff(cuts)):
