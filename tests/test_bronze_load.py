@@ -11,6 +11,7 @@ from fiscalspark.plans import jobs, refresh
 from fiscalspark.schemas import GOLD, LAYOUT_A_FIELDS, LAYOUT_B_FIELDS, LOADED_FILES
 from fiscalspark.sources import bronze as bronze_source
 from fiscalspark.sources.bronze import load_bronze, read_bronze, read_quarantine
+from fiscalspark.sources.tables import persist_compactly
 from fiscalspark.streaming import bronze_stream
 
 HEADER = "\t".join(LAYOUT_B_FIELDS)
@@ -129,6 +130,17 @@ def test_a_stream_goes_on_past_a_removed_file(spark, workdir):
     assert [r["paid"] for r in read_bronze(spark, bronze).collect()] == ["20,00"]
 
 
+def test_a_small_cached_table_has_few_partitions(spark):
+    name = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.get(name)
+    counts = persist_compactly(spark.range(1000).groupBy((F.col("id") % 100).alias("n")).count())
+    try:
+        assert counts.count() == 100 and counts.rdd.getNumPartitions() == 1
+    finally:
+        counts.unpersist()
+    assert spark.conf.get(name) == before
+
+
 def test_the_chain_loads_landed_files_first_and_keeps_its_runs(spark, workdir):
     deliver(f"{workdir}/land", "a.tsv", record("1", "10,00"), record("2", "30,00"), "too\tfew")
     gold, statuses = refresh.run_chain(
