@@ -1,6 +1,7 @@
 """Refreshes that go on from stored tables, against full ones over the same Bronze."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,3 +88,24 @@ def test_runs_by_load_survive_stops_and_replays(spark, sf001, workdir, monkeypat
     counts = lambda root: sorted(tuple(r)[:9] for r in read_runs(spark, root).collect())
     assert counts(own) == counts(plain) and len(counts(own)) == 4
     assert all(r[3] == r[4] + r[5] + r[6] + r[7] + r[8] for r in counts(own) if r[1] == "silver")
+
+
+def test_a_later_load_writes_its_months_once_and_leaves_the_others(spark, sf001, workdir, monkeypatch):
+    bronze, times = loads(spark, sf001)
+    silver, gold = jobs.silver(spark, sf001), jobs.gold(spark, sf001)
+    load = lambda time: bronze.where(F.col("loaded_at") == F.lit(time))
+    files = lambda: {str(p): p.stat().st_mtime_ns for name in ("silver", "gold") for p in Path(workdir, name).rglob("*.parquet")}
+
+    def copied(*args, **kwargs):
+        raise AssertionError("the months were copied before they were written")
+
+    monkeypatch.setattr(type(bronze), "checkpoint", copied)
+    apply_load(spark, load(times[0]), times[0], workdir, silver, gold)
+    before, old = files(), read_table(spark, f"{workdir}/silver", SILVER).collect()
+    apply_load(spark, load(times[1]), times[1], workdir, silver, gold)
+    new = read_table(spark, f"{workdir}/silver", SILVER)
+    changed = {str(r["month"]) for r in new.where(F.col("updated_at") == F.lit(times[1])).collect()}
+    kept = {p for p in before if "/silver/" in p and p.split("month=")[1][:10] not in changed}
+    assert changed and kept and all(files().get(p) == before[p] for p in kept)
+    expected, _ = refresh.refresh_silver(spark, load(times[1]), spark.createDataFrame(old, SILVER), times[1], f"{workdir}/plain")
+    assert same(new, expected)
