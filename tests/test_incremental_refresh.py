@@ -1,13 +1,13 @@
 """Refreshes that go on from stored tables, against full ones over the same Bronze."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from fiscalspark.plans import jobs, refresh
-from fiscalspark.plans.runs import RunLog, read_runs
+from fiscalspark.plans.runs import APPLIED, RunLog, read_runs, small_frame
 from fiscalspark.schemas import GOLD, SILVER
 from fiscalspark.sources.tables import read_table
 from fiscalspark.streaming.refresh_stream import apply_load
@@ -109,3 +109,9 @@ def test_a_later_load_writes_its_months_once_and_leaves_the_others(spark, sf001,
     assert changed and kept and all(files().get(p) == before[p] for p in kept)
     expected, _ = refresh.refresh_silver(spark, load(times[1]), spark.createDataFrame(old, SILVER), times[1], f"{workdir}/plain")
     assert same(new, expected)
+
+
+def test_small_frames_hold_any_number_of_rows(spark):
+    time = datetime(2025, 3, 30, 2, 30, 0, 123456)
+    assert small_frame(spark, [], APPLIED).collect() == []
+    assert [tuple(r) for r in small_frame(spark, [(time, None), (time, time)], APPLIED).collect()] == [(time, None), (time, time)]
