@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from fiscalspark.plans import jobs, refresh
 from fiscalspark.plans.runs import APPLIED, RunLog, read_runs, small_frame
-from fiscalspark.schemas import GOLD, SILVER
-from fiscalspark.sources.tables import read_table
+from fiscalspark.schemas import BRONZE_B, GOLD, SILVER
+from fiscalspark.sources.tables import read_layer, read_table
 from fiscalspark.streaming.refresh_stream import apply_load
 
 
@@ -90,25 +90,26 @@ def test_runs_by_load_survive_stops_and_replays(spark, sf001, workdir, monkeypat
     assert all(r[3] == r[4] + r[5] + r[6] + r[7] + r[8] for r in counts(own) if r[1] == "silver")
 
 
-def test_a_later_load_writes_its_months_once_and_leaves_the_others(spark, sf001, workdir, monkeypatch):
-    bronze, times = loads(spark, sf001)
-    silver, gold = jobs.silver(spark, sf001), jobs.gold(spark, sf001)
-    load = lambda time: bronze.where(F.col("loaded_at") == F.lit(time))
-    files = lambda: {str(p): p.stat().st_mtime_ns for name in ("silver", "gold") for p in Path(workdir, name).rglob("*.parquet")}
+def test_a_later_load_writes_its_months_once_and_leaves_the_others(spark, workdir, monkeypatch):
+    times = [datetime(2025, 4, day) for day in (1, 2)]
+
+    def load(time, paid):  # spending made up for the test
+        rows = [(period, "1", "Ministry", "Agency", "9,00", "9,00", amount, "0,00", "0,00", "a.tsv", "a.tsv", 1, time, time) for period, amount in paid.items()]
+        return spark.createDataFrame(rows, BRONZE_B)
 
     def copied(*args, **kwargs):
         raise AssertionError("the months were copied before they were written")
 
-    monkeypatch.setattr(type(bronze), "checkpoint", copied)
-    apply_load(spark, load(times[0]), times[0], workdir, silver, gold)
-    before, old = files(), read_table(spark, f"{workdir}/silver", SILVER).collect()
-    apply_load(spark, load(times[1]), times[1], workdir, silver, gold)
-    new = read_table(spark, f"{workdir}/silver", SILVER)
-    changed = {str(r["month"]) for r in new.where(F.col("updated_at") == F.lit(times[1])).collect()}
-    kept = {p for p in before if "/silver/" in p and p.split("month=")[1][:10] not in changed}
-    assert changed and kept and all(files().get(p) == before[p] for p in kept)
-    expected, _ = refresh.refresh_silver(spark, load(times[1]), spark.createDataFrame(old, SILVER), times[1], f"{workdir}/plain")
-    assert same(new, expected)
+    files = lambda: {str(p): p.stat().st_mtime_ns for p in Path(workdir).glob("*/month=2025-01-01/*.parquet")}
+    paid = lambda name, column: {(str(r["month"]), str(r[column])) for r in read_layer(spark, workdir, name).collect()}
+    start = refresh.empty_silver(spark), spark.createDataFrame([], GOLD)
+    monkeypatch.setattr(type(start[0]), "checkpoint", copied)
+    apply_load(spark, load(times[0], {"01/25": "1,00", "02/25": "2,00"}), times[0], workdir, *start)
+    before = files()
+    apply_load(spark, load(times[1], {"01/25": "1,00", "02/25": "5,00", "03/25": "3,00"}), times[1], workdir, *start)
+    assert files() == before and len(before) == 2
+    expected = {("2025-01-01", "1.00"), ("2025-02-01", "5.00"), ("2025-03-01", "3.00")}
+    assert paid("silver", "paid") == paid("gold", "total_paid") == expected
 
 
 def test_small_frames_hold_any_number_of_rows(spark):
